@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import normalize_domain, strip_ws
+from vigil.functions.columns import strip_ws
+from vigil.functions.periods import baseline_periods
+from vigil.operators import approx, checks, feed, graph, routing, series
 from vigil.operators import digest as dg
 from vigil.operators import rate as rt
-from vigil.operators import routing
+from vigil.operators.runs import history_between
 from vigil.operators.render import Links
 from vigil.plans import monitor
 from vigil.sources.tables import Tables
@@ -170,3 +172,138 @@ def outbox_by_recipient(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, e
 
 def recipient_alert_load(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _one_day(monitor.recipient_alert_load(monitor.daily_alert_outbox(Tables(spark, source), as_of)))
+
+
+# Checks of the inputs
+
+
+def result_consistency(spark: SparkSession, source: str) -> DataFrame:
+    return checks.result_consistency(Tables(spark, source).results)
+
+
+def late_results(spark: SparkSession, source: str, digest_hour: int = 0) -> DataFrame:
+    return checks.late_results(Tables(spark, source).results, digest_hour)
+
+
+def rerun_summary(spark: SparkSession, source: str) -> DataFrame:
+    return checks.rerun_summary(Tables(spark, source).results)
+
+
+def orphan_results(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return checks.orphan_results(t.results, t.metadata)
+
+
+def metadata_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    return checks.metadata_conflicts(Tables(spark, source).metadata)
+
+
+def owner_row_problems(spark: SparkSession, source: str) -> DataFrame:
+    return checks.owner_row_problems(Tables(spark, source).owners)
+
+
+def silent_rules(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, source)
+    return checks.silent_rules(t.results, t.metadata, as_of)
+
+
+def domain_case_variants(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return checks.domain_case_variants(t.metadata, t.owners)
+
+
+def ownerless_tables(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return checks.ownerless_tables(t.metadata, t.owners)
+
+
+def owner_groups(spark: SparkSession, source: str) -> DataFrame:
+    return graph.owner_groups(Tables(spark, source).owners)
+
+
+# Daily series
+
+
+def table_daily_volume(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return series.table_daily_volume(t.results, t.metadata)
+
+
+def rule_daily_series(spark: SparkSession, source: str) -> DataFrame:
+    return series.rule_daily_series(Tables(spark, source).results)
+
+
+def domain_daily_summary(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return series.domain_daily_summary(t.results, t.metadata)
+
+
+# Approximate aggregates
+
+
+def approx_distinct_rules_per_day(spark: SparkSession, source: str) -> DataFrame:
+    return approx.approx_distinct_rules_per_day(Tables(spark, source).results)
+
+
+def approx_pct_quantiles(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    p = baseline_periods(as_of)
+    hist = history_between(Tables(spark, source).results, p.biannual_start, p.yesterday)
+    return approx.pct_quantiles(hist)
+
+
+def approx_volume_quantiles(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    p = baseline_periods(as_of)
+    t = Tables(spark, source)
+    hist = history_between(t.results, p.as_of - dt.timedelta(days=90), p.yesterday)
+    return approx.volume_quantiles(hist, t.metadata)
+
+
+# History ranges
+
+
+def digest_history(
+    spark: SparkSession,
+    source: str,
+    first=dt.date(2025, 1, 2),
+    last=DEFAULT_AS_OF,
+    env: str = "DEV",
+    links: Links = Links(),
+) -> DataFrame:
+    return monitor.digest_messages(Tables(spark, source), first, last, env=env, links=links)
+
+
+def rate_report_history(spark: SparkSession, source: str, first=dt.date(2025, 7, 1), last=DEFAULT_AS_OF) -> DataFrame:
+    return monitor.rate_report(Tables(spark, source), first, last)
+
+
+def rate_spike_history(
+    spark: SparkSession, source: str, first=dt.date(2025, 7, 1), last=DEFAULT_AS_OF, threshold: float = 50
+) -> DataFrame:
+    return monitor.rate_spikes(Tables(spark, source), first, last, threshold=threshold)
+
+
+def volume_report_history(spark: SparkSession, source: str, first=dt.date(2025, 4, 1), last=DEFAULT_AS_OF) -> DataFrame:
+    return monitor.volume_report(Tables(spark, source), first, last)
+
+
+def spike_streaks(
+    spark: SparkSession, source: str, first=dt.date(2026, 1, 1), last=DEFAULT_AS_OF, threshold: float = 50
+) -> DataFrame:
+    comparison = monitor.rate_comparison(Tables(spark, source), first, last, threshold, with_details=False)
+    days = comparison.where("spiking").where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
+    return series.spike_streaks(days)
+
+
+# Runner feed
+
+
+def ingest_result_feed(spark: SparkSession, source: str) -> DataFrame:
+    return feed.loaded_rows(feed.parse_feed(Tables(spark, source).feed))
+
+
+def feed_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    return feed.quarantine(feed.parse_feed(Tables(spark, source).feed))
+
+
+def runner_feed_health(spark: SparkSession, source: str) -> DataFrame:
+    return feed.runner_feed_health(feed.parse_feed(Tables(spark, source).feed))
