@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import clean_pct, is_clean_run, is_full_failure, is_partial_failure, run_day
 from vigil.operators import series
-from vigil.sources.tables import read_rule_metadata, table_path
+from vigil.sources.tables import read_rule_metadata, stream_location
 from vigil.streaming import ingest, upsert
 from vigil.streaming.scratch import fresh_dir
 
@@ -32,7 +32,8 @@ def stream_ingest(spark: SparkSession, source: str, work: str | None = None, max
     """Load the feed continuously; returns (loaded rows, quarantine) tables."""
     work = work or fresh_dir(spark, "feed-ingest")
     out, bad, cp = (os.path.join(work, n) for n in ("rule_results", "quarantine", "checkpoints"))
-    _await(*ingest.start_feed_ingest(spark, table_path(source, "result_feed"), out, bad, cp, max_files_per_trigger))
+    folder, name = stream_location(source, "result_feed")
+    _await(*ingest.start_feed_ingest(spark, folder, out, bad, cp, max_files_per_trigger, file_filter=name))
     return ingest.read_loaded(spark, out), ingest.read_quarantine(spark, bad)
 
 
@@ -41,7 +42,8 @@ def stream_ingest_results(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _results_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return upsert.read_results_stream(spark, table_path(source, "rule_results"), max_files_per_trigger)
+    folder, name = stream_location(source, "rule_results")
+    return upsert.read_results_stream(spark, folder, max_files_per_trigger, file_filter=name)
 
 
 def daily_rule_aggregates_upsert(

@@ -120,3 +120,16 @@ class Tables:
     @property
     def feed(self) -> DataFrame:
         return self._get("result_feed", read_result_feed)
+
+
+def stream_location(source: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading a table as a file stream.
+
+    A table stored as one ``<name>.parquet`` file is streamed from its folder
+    with a file-name filter; a table stored as a folder is streamed whole.
+    """
+    path = table_path(source, name)
+    local = "://" not in path or path.startswith("file:")
+    if local and os.path.isfile(path.removeprefix("file:")):
+        return source, f"{name}.parquet"
+    return path, None

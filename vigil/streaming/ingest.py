@@ -51,9 +51,16 @@ def start_feed_ingest(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_filter: str | None = None,
 ):
-    """Start the load and quarantine queries; returns both streaming queries."""
+    """Start the load and quarantine queries; returns both streaming queries.
+
+    ``feed_path`` is a folder of feed files; ``file_filter`` optionally keeps
+    only matching file names.
+    """
     reader = spark.readStream.schema(RESULT_FEED)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parsed = parse_feed(reader.parquet(feed_path))

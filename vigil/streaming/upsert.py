@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from vigil.sources.schemas import RULE_RESULTS
 
 
-def read_results_stream(spark: SparkSession, results_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_results_stream(
+    spark: SparkSession, results_path: str, max_files_per_trigger: int | None = None, file_filter: str | None = None
+) -> DataFrame:
     reader = spark.readStream.schema(RULE_RESULTS)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(results_path)
