@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import alert_subject, date_label, html_escape
 from vigil.operators.rate import AVERAGES, DIFFS, REPORT_COLUMNS
 from vigil.operators.render import Links, body, html_rows
-from vigil.operators.routing import EMPTY_RECIPIENTS, domain_recipients
+from vigil.operators.routing import domain_recipients, empty_recipients
 from vigil.operators.volume import VOLUME_COLUMNS
 
 OUTBOX_COLUMNS = ["kind", "as_of", "group_key", "subject", "recipients", "row_count", "body_html"]
@@ -56,7 +56,7 @@ def digest_messages(ranked: DataFrame, owners: DataFrame, env: str = "DEV", link
     """
     rows = html_rows(ranked, ["as_of", "domain"], DIGEST_TABLE, "position")
     routed = rows.join(domain_recipients(owners), "domain", "left").withColumn(
-        "recipients", F.coalesce("recipients", EMPTY_RECIPIENTS)
+        "recipients", F.coalesce("recipients", empty_recipients())
     )
     text = F.concat(
         F.lit("The quality checks of "),

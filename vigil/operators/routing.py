@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import clean_addresses, parse_threshold
 
-EMPTY_RECIPIENTS = F.array().cast("array<string>")
+def empty_recipients():
+    return F.array().cast("array<string>")
 
 
 def owner_thresholds(owners: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def unrouted_digest_domains(spark: SparkSession, source: str, as_of=DEFAULT_AS_O
         .agg(F.array_sort(F.collect_set("spelling")).alias("owner_spellings"))
     )
     return unrouted.join(near, "domain", "left").select(
-        "domain", "row_count", F.coalesce("owner_spellings", routing.EMPTY_RECIPIENTS).alias("owner_spellings")
+        "domain", "row_count", F.coalesce("owner_spellings", routing.empty_recipients()).alias("owner_spellings")
     )
 
 
