@@ -39,3 +39,23 @@ def test_range_write_clears_days_without_rows(spark, tmp_path):
     assert spark.read.parquet(out).count() == 2
     mark_done(spark, out, "digest", days)
     assert done_days(spark, out, "digest") == set(days)
+
+
+def test_daily_run_and_resumable_backfill(spark, tmp_path):
+    from vigil.plans import outputs
+
+    src = str(tmp_path / "src")
+    t = golden.tables(spark)
+    t.results.write.parquet(os.path.join(src, "rule_results.parquet"))
+    t.metadata.write.parquet(os.path.join(src, "rule_metadata.parquet"))
+    t.owners.write.parquet(os.path.join(src, "data_owners.parquet"))
+    out = str(tmp_path / "outbox")
+    outputs.run_daily(spark, src, out, golden.AS_OF)
+    assert spark.read.parquet(out).count() == 4
+    first, last = golden.AS_OF - dt.timedelta(days=3), golden.AS_OF + dt.timedelta(days=1)
+    done = outputs.backfill(spark, src, str(tmp_path / "hist"), "rate_report", first, golden.AS_OF - dt.timedelta(days=1), chunk_days=2)
+    assert len(done) == 3
+    again = outputs.backfill(spark, src, str(tmp_path / "hist"), "rate_report", first, last, chunk_days=2)
+    assert again == [golden.AS_OF, last]
+    hist = spark.read.parquet(os.path.join(str(tmp_path / "hist"), "kind=rate_report"))
+    assert hist.where(F.col("as_of") == golden.AS_OF).count() == 4
