@@ -37,3 +37,24 @@ def test_upserts_survive_restart_and_late_rows(spark, sf001, tmp_path):
     assert diff_multisets([tuple(r) for r in volume.collect()], [tuple(r) for r in want_volume.collect()]) == []
     merged = spark.read.parquet(os.path.join(work["agg"], "table", "_merged"))
     assert merged.count() >= 2
+
+
+def test_spike_alerts_do_not_depend_on_batch_boundaries(spark, sf001, tmp_path):
+    results = read_rule_results(spark, sf001)
+    bounds = results.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    cuts = [bounds[0] + (bounds[1] - bounds[0]) * f for f in (0.3, 0.7)]
+    meta = spark.read.parquet(os.path.join(sf001, "rule_metadata.parquet"))
+
+    def run(name, pieces):
+        src = str(tmp_path / name)
+        table = os.path.join(src, "rule_results.parquet")
+        for piece in pieces:
+            piece.coalesce(1).write.mode("append").parquet(table)
+        meta.write.parquet(os.path.join(src, "rule_metadata.parquet"))
+        alerts = continuous.stream_rate_spike_alerts(spark, src, str(tmp_path / (name + "_work")), max_files_per_trigger=1)
+        return [tuple(r) for r in alerts.drop("batch_id").collect()]
+
+    lo = F.col("loaded_at")
+    whole = run("one", [results])
+    split = run("three", [results.where(lo < cuts[0]), results.where((lo >= cuts[0]) & (lo < cuts[1])), results.where(lo >= cuts[1])])
+    assert whole and diff_multisets(split, whole) == []

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import alert_subject, date_label, html_escape
 from vigil.operators.rate import AVERAGES, DIFFS, REPORT_COLUMNS
 from vigil.operators.render import Links, body, html_rows
+from vigil.operators import routing
 from vigil.operators.routing import domain_recipients, empty_recipients
 from vigil.operators.volume import VOLUME_COLUMNS
 
@@ -89,13 +90,10 @@ def rate_messages(
     spikes: DataFrame, owners: DataFrame, env: str = "DEV", links: Links = Links(), threshold: float = 50
 ) -> DataFrame:
     """One message per (as_of, domain) of the rate spikes whose domain has recipients."""
-    routed = rate_recipients(spikes, owners)
+    owned = domain_recipients(owners).where(F.size("recipients") > 0)
     rows = html_rows(
-        rank_rate_rows(spikes.join(routed.select("as_of", "domain"), ["as_of", "domain"], "left_semi")),
-        ["as_of", "domain"],
-        RATE_TABLE,
-        "position",
-    ).join(routed, ["as_of", "domain"])
+        rank_rate_rows(spikes.where(F.col("domain").isNotNull())), ["as_of", "domain"], RATE_TABLE, "position"
+    ).join(owned, "domain")
     text = F.concat(
         F.lit("Invalid rates of "),
         date_label(F.date_sub("as_of", 1)),
@@ -109,18 +107,17 @@ def rate_messages(
     return _outbox(rows, "rate_spike", "domain", env, html)
 
 
-def volume_messages(
-    report: DataFrame, recipients: DataFrame, env: str = "DEV", links: Links = Links()
-) -> DataFrame:
-    """One message per (as_of, table) with owners whose threshold was passed."""
-    rows = html_rows(
-        report.join(recipients.select("as_of", "table_name"), ["as_of", "table_name"], "left_semi").withColumn(
-            "position", F.lit(1)
-        ),
-        ["as_of", "table_name"],
-        VOLUME_TABLE,
-        "position",
-    ).join(recipients, ["as_of", "table_name"])
+def volume_messages(report: DataFrame, owners: DataFrame, env: str = "DEV", links: Links = Links()) -> DataFrame:
+    """One message per (as_of, table) with owners whose threshold was passed.
+
+    The report row is rendered first and carried through the owner pairing,
+    so the report is computed once for both the table and the recipients.
+    """
+    rendered = html_rows(report.withColumn("position", F.lit(1)), ["as_of", "table_name"], VOLUME_TABLE, "position")
+    with_diffs = report.select("as_of", "table_name", "week_diff", "quarter_diff").join(
+        rendered, ["as_of", "table_name"]
+    )
+    rows = routing.volume_recipients(with_diffs, owners, carry=["rows_html"])
     text = F.concat(
         F.lit("The total row count checked in table "),
         html_escape(F.col("table_name")),

@@ -40,37 +40,38 @@ def period_sums(daily: DataFrame, value: str) -> DataFrame:
     their first day.  Any baseline period is a union of such cells.
     """
     s, n = f"{value}_sum", f"{value}_n"
-    weeks = daily.groupBy("rule_id", col_week_start(F.col("day")).alias("start")).agg(
-        F.sum(s).alias("s"), F.sum(n).alias("n")
+    day = F.col("day")
+    cells = F.array(
+        F.struct(F.lit("w").alias("kind"), col_week_start(day).alias("start")),
+        F.struct(F.lit("m").alias("kind"), col_month_start(day).alias("start")),
     )
-    months = daily.groupBy("rule_id", col_month_start(F.col("day")).alias("start")).agg(
-        F.sum(s).alias("s"), F.sum(n).alias("n")
+    # Each day feeds its week and its month; one aggregation builds both kinds.
+    return (
+        daily.select("rule_id", F.col(s).alias("_s"), F.col(n).alias("_n"), F.inline(cells))
+        .groupBy("rule_id", "kind", "start")
+        .agg(F.sum("_s").alias("s"), F.sum("_n").alias("n"))
     )
-    return weeks.withColumn("kind", F.lit("w")).unionByName(months.withColumn("kind", F.lit("m")))
 
 
-def rate_baselines(keys: DataFrame, daily: DataFrame) -> DataFrame:
-    """Baselines for each (rule_id, as_of) of ``keys``.
-
-    Each key is expanded into its seven cells (last week and each of the six
-    months before as_of) and equi-joined with the cell sums, so a date range of
-    reports costs one join rather than one scan per day.  ``daily`` should
-    cover the half-year before the earliest as_of.
-    """
+def baseline_cells(keys: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Each key expanded into its seven calendar cells: last week (k=0) and months k=1..6 back."""
     a = F.col("as_of")
     cells = [F.struct(F.lit("w").alias("kind"), col_prev_week_start(a).alias("start"), F.lit(0).alias("k"))]
     cells += [
         F.struct(F.lit("m").alias("kind"), F.add_months(col_month_start(a), -k).alias("start"), F.lit(k).alias("k"))
         for k in range(1, 7)
     ]
-    expanded = keys.select("rule_id", "as_of", F.inline(F.array(*cells)))
-    joined = expanded.join(period_sums(daily, "pct"), ["rule_id", "kind", "start"], "left")
+    return keys.select(*key_cols, F.inline(F.array(*cells)))
+
+
+def cell_means(joined: DataFrame, key_cols: list[str]) -> DataFrame:
+    """The four baselines from per-cell sums ``s`` and counts ``n``."""
 
     def mean(cond):
         return F.try_divide(F.sum(F.when(cond, F.col("s"))), F.sum(F.when(cond, F.col("n"))))
 
     k = F.col("k")
-    return joined.groupBy("rule_id", "as_of").agg(
+    return joined.groupBy(*key_cols).agg(
         mean(k == 0).alias("week_avg"),
         mean(k == 1).alias("month_avg"),
         mean((k >= 1) & (k <= 3)).alias("quarter_avg"),
@@ -78,21 +79,39 @@ def rate_baselines(keys: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def rate_comparison(current: DataFrame, details: DataFrame, baselines: DataFrame, threshold: float = 50) -> DataFrame:
+def rate_baselines(keys: DataFrame, daily: DataFrame) -> DataFrame:
+    """Baselines for each (rule_id, as_of) of ``keys``.
+
+    Each key is expanded into its seven cells (last week and each of the six
+    months before as_of) and equi-joined with the cell sums, so a date range of
+    reports costs one join rather than one scan per day.  ``daily`` should
+    cover the half-year before the earliest as_of.
+    """
+    expanded = baseline_cells(keys, ["rule_id", "as_of"])
+    joined = expanded.join(period_sums(daily, "pct"), ["rule_id", "kind", "start"], "left")
+    return cell_means(joined, ["rule_id", "as_of"])
+
+
+def rate_comparison(
+    current: DataFrame, details: DataFrame, baselines: DataFrame, threshold: float = 50, on: list[str] | None = None
+) -> DataFrame:
     """Each current run with its location, baselines, differences and spike flag.
 
     ``current`` carries ``as_of`` and ``run_date``.  A run pairs with every
     distinct location row of its rule; a rule without one keeps a row with null
     location.  A null percentage gives null differences and no spike.
     """
+    on = on or ["rule_id", "as_of"]
+    extra = [c for c in on if c not in ("rule_id", "as_of")]
     runs = current.select(
+        *extra,
         "as_of",
         "rule_id",
         "run_date",
         clean_pct().alias("invalid_percent"),
         F.col("col_tot_cnt").alias("total_count"),
     )
-    joined = runs.join(details, "rule_id", "left").join(baselines, ["rule_id", "as_of"], "left")
+    joined = runs.join(details, "rule_id", "left").join(baselines.drop(*[c for c in ("rule_id", "as_of") if c not in on]), on, "left")
     p = F.col("invalid_percent")
     diffs = {d: p - F.coalesce(F.col(a), F.lit(0.0)) for a, d in zip(AVERAGES, DIFFS)}
     out = joined.withColumns(diffs)

@@ -46,17 +46,19 @@ def domain_recipients(owners: DataFrame) -> DataFrame:
     return collect_recipients(owners, "domain")
 
 
-def volume_recipients(report: DataFrame, owners: DataFrame) -> DataFrame:
+def volume_recipients(report: DataFrame, owners: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Per reported table, the owners whose own threshold both rounded diffs exceed.
 
-    ``report`` may carry an ``as_of`` column (a history of reports).
+    ``report`` may carry an ``as_of`` column (a history of reports); columns
+    named in ``carry`` are functions of the table and are passed through.
     """
+    carry = carry or []
     usable = owner_thresholds(owners).where("usable").select("table_name", "recipients", "threshold")
     keys = [c for c in ("as_of",) if c in report.columns] + ["table_name"]
-    pairs = report.select(*keys, "week_diff", "quarter_diff").join(usable, "table_name")
+    pairs = report.select(*keys, "week_diff", "quarter_diff", *carry).join(usable, "table_name")
     kept = pairs.where((F.col("week_diff") > F.col("threshold")) & (F.col("quarter_diff") > F.col("threshold")))
     return (
-        kept.select(*keys, F.explode("recipients").alias("address"))
+        kept.select(*keys, *carry, F.explode("recipients").alias("address"))
         .groupBy(*keys)
-        .agg(F.array_sort(F.collect_set("address")).alias("recipients"))
+        .agg(F.array_sort(F.collect_set("address")).alias("recipients"), *[F.any_value(c).alias(c) for c in carry])
     )

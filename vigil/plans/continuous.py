@@ -107,3 +107,32 @@ def stream_table_volume_by_day(
     _await(upsert.start_keyed_upsert(stream, keys, aggs, table, os.path.join(work, "cp")))
     parts = upsert.read_latest(spark, table, ["table_name", "day", "rule_id"], ["runs", "max_total", "min_total", "empty_runs"])
     return series.combine_table_volume(parts)
+
+
+def stream_rate_spike_alerts(
+    spark: SparkSession,
+    source: str,
+    work: str | None = None,
+    max_files_per_trigger: int | None = None,
+    threshold: float = 50,
+) -> DataFrame:
+    """Rate-spike alerts raised per arriving batch against results loaded before it."""
+    from vigil.streaming.alerts import start_rate_spike_alerts
+
+    work = work or fresh_dir(spark, "rate-alerts")
+    alerts = os.path.join(work, "alerts")
+    q = start_rate_spike_alerts(
+        _results_stream(spark, source, max_files_per_trigger),
+        read_rule_metadata(spark, source),
+        alerts,
+        os.path.join(work, "state"),
+        os.path.join(work, "cp"),
+        threshold,
+    )
+    _await(q)
+    try:
+        return spark.read.parquet(alerts)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], "rule_id bigint")

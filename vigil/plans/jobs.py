@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import strip_ws
 from vigil.functions.periods import baseline_periods
-from vigil.operators import approx, checks, feed, graph, routing, series
+from vigil.operators import approx, checks, feed, graph, learned, routing, series
 from vigil.operators import digest as dg
 from vigil.operators import rate as rt
 from vigil.operators.runs import history_between
@@ -307,3 +307,20 @@ def feed_quarantine(spark: SparkSession, source: str) -> DataFrame:
 
 def runner_feed_health(spark: SparkSession, source: str) -> DataFrame:
     return feed.runner_feed_health(feed.parse_feed(Tables(spark, source).feed))
+
+
+# Learned baselines
+
+
+def learned_spike_scores(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Yesterday's runs scored against their rule's half-year median and spread."""
+    p = baseline_periods(as_of)
+    t = Tables(spark, source)
+    history = history_between(t.results, p.biannual_start, p.yesterday - dt.timedelta(days=1))
+    return _one_day(learned.spike_scores(monitor.current_runs(t.results, as_of), history))
+
+
+def learned_volume_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Every table-day's row count against its same-weekday forecast."""
+    t = Tables(spark, source)
+    return learned.volume_forecast(series.table_daily_volume(t.results, t.metadata))

@@ -23,6 +23,7 @@ from vigil.operators.aggregates import daily_rule_aggregates
 from vigil.operators.render import Links
 from vigil.operators.runs import current_runs, history_between
 from vigil.sources.tables import Tables
+from vigil.streaming.scratch import ensure_checkpoint_dir
 
 
 def _span(first, last) -> tuple[dt.date, dt.date]:
@@ -33,12 +34,55 @@ def _span(first, last) -> tuple[dt.date, dt.date]:
     return a, b
 
 
+class _Reports:
+    """Inputs shared by every analysis of one range of report days.
+
+    Yesterday's runs and one bounded per-rule daily aggregate (the half-year
+    before the first report day through yesterday of the last) feed the
+    digest, the rate and the volume analyses alike.  Built once per
+    ``Tables`` and range, so the plans of a daily run share these subplans
+    and Spark reuses their shuffles instead of scanning the history twice.
+    """
+
+    def __init__(self, t: Tables, a: dt.date, b: dt.date):
+        self.t, self.a, self.b = t, a, b
+        self.current = current_runs(t.results, a, b)
+        self._daily = None
+        self.rate_keys = self.current.where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
+        self.details = rt.table_details(t.metadata)
+
+    @property
+    def daily(self) -> DataFrame:
+        """The bounded daily aggregate, computed once and checkpointed.
+
+        It is hash-partitioned by rule so the per-rule aggregations, windows and
+        joins downstream need no further shuffle, and it is written to the
+        session's checkpoint folder so every analysis reads the history scan's
+        result instead of scanning the history again, and a lost executor
+        does not force the scan to be redone.
+        """
+        if self._daily is None:
+            spark = self.t.spark
+            ensure_checkpoint_dir(spark)
+            hist = history_between(self.t.results, baseline_periods(self.a).biannual_start, self.b - DAY)
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self._daily = daily_rule_aggregates(hist).repartition(parts, "rule_id").checkpoint()
+        return self._daily
+
+
+def _reports(t: Tables, first, last) -> _Reports:
+    a, b = _span(first, last)
+    cache = t.__dict__.setdefault("_reports", {})
+    if (a, b) not in cache:
+        cache[(a, b)] = _Reports(t, a, b)
+    return cache[(a, b)]
+
+
 # Digest
 
 
 def digest(t: Tables, first, last=None, domain: str | None = None) -> DataFrame:
-    a, b = _span(first, last)
-    return dg.invalid_digest(current_runs(t.results, a, b), t.metadata, domain)
+    return dg.invalid_digest(_reports(t, first, last).current, t.metadata, domain)
 
 
 def digest_ranking(t: Tables, first, last=None) -> DataFrame:
@@ -50,22 +94,16 @@ def digest_messages(t: Tables, first, last=None, env: str = "DEV", links: Links
 
 
 def fully_failed_runs(t: Tables, first, last=None) -> DataFrame:
-    a, b = _span(first, last)
-    return dg.fully_failed_runs(current_runs(t.results, a, b), t.metadata)
+    return dg.fully_failed_runs(_reports(t, first, last).current, t.metadata)
 
 
 # Rate
 
 
-def _rate_daily(t: Tables, a: dt.date, b: dt.date) -> DataFrame:
-    """Daily aggregates covering the half-year before ``a`` through yesterday of ``b``."""
-    hist = history_between(t.results, baseline_periods(a).biannual_start, b - DAY)
-    return daily_rule_aggregates(hist)
-
-
 def rate_baselines(t: Tables, first, last=None, keys: DataFrame | None = None) -> DataFrame:
     """Baselines per (rule, as_of); by default for every rule id of the results."""
-    a, b = _span(first, last)
+    r = _reports(t, first, last)
+    a, b = r.a, r.b
     if keys is None:
         days = F.sequence(F.lit(a), F.lit(b))
         keys = (
@@ -74,19 +112,17 @@ def rate_baselines(t: Tables, first, last=None, keys: DataFrame | None = None) -
             .distinct()
             .select("rule_id", F.explode(days).alias("as_of"))
         )
-    return rt.rate_baselines(keys, _rate_daily(t, a, b))
+    return rt.rate_baselines(keys, r.daily)
 
 
 def rate_comparison(t: Tables, first, last=None, threshold: float = 50, with_details: bool = True) -> DataFrame:
-    a, b = _span(first, last)
-    current = current_runs(t.results, a, b)
-    keys = current.where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
-    baselines = rt.rate_baselines(keys, _rate_daily(t, a, b))
+    r = _reports(t, first, last)
+    baselines = rt.rate_baselines(r.rate_keys, r.daily)
     if with_details:
-        details = rt.table_details(t.metadata)
+        details = r.details
     else:
         details = t.metadata.limit(0).select("rule_id", "db_name", F.col("src_tbl").alias("table_name"), F.col("data_dmn").alias("domain"))
-    return rt.rate_comparison(current, details, baselines, threshold)
+    return rt.rate_comparison(r.current, details, baselines, threshold)
 
 
 def rate_report(t: Tables, first, last=None) -> DataFrame:
@@ -119,9 +155,8 @@ def unrouted_rate_spikes(t: Tables, first, last=None, threshold: float = 50) ->
 
 
 def volume_baselines(t: Tables, first, last=None) -> DataFrame:
-    a, b = _span(first, last)
-    hist = history_between(t.results, baseline_periods(a).volume_quarter_start, b - DAY)
-    return vol.volume_baselines(current_runs(t.results, a, b), daily_rule_aggregates(hist), t.metadata, a, b)
+    r = _reports(t, first, last)
+    return vol.volume_baselines(r.current, r.daily, t.metadata, r.a, r.b)
 
 
 def volume_report(t: Tables, first, last=None) -> DataFrame:
@@ -137,8 +172,7 @@ def volume_recipients(t: Tables, first, last=None) -> DataFrame:
 
 
 def volume_messages(t: Tables, first, last=None, env: str = "DEV", links: Links = Links()) -> DataFrame:
-    report = volume_report(t, first, last)
-    return msg.volume_messages(report, routing.volume_recipients(report, t.owners), env, links)
+    return msg.volume_messages(volume_report(t, first, last), t.owners, env, links)
 
 
 # The daily run
