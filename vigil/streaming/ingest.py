@@ -2,27 +2,28 @@
 
 Two streaming queries read the feed in arrival order:
 
-* valid messages are keyed by payload text; a small state per payload
-  (``applyInPandasWithState``) remembers that it was loaded, so a redelivery
-  in a later micro-batch is dropped, and copies inside one micro-batch load
-  once with their earliest arrival time;
-* invalid messages go, stateless, to the quarantine table.
-
-Both write with Spark's file sink, whose commit log together with the
-checkpoint makes the output exactly-once across stops and restarts.  The
-payload state grows with the number of distinct payloads; on large feeds run
-it with the RocksDB state store provider.
+* valid messages go through a streaming aggregation keyed by payload text.
+  Its checkpointed state keeps, per payload, the earliest arrival and the
+  first and latest micro-batch time (``current_timestamp()`` is the batch
+  time in a stream).  In update mode every payload seen in a batch is
+  emitted; it is new exactly when its first and latest batch times are equal,
+  and only new payloads are written, stamped with their earliest arrival.  So
+  a redelivery in a later batch is dropped and copies inside one batch load
+  once.  Each batch is written to ``batch_id=<n>`` in overwrite mode, so a
+  replayed batch rewrites the same files;
+* invalid messages go, stateless, to the quarantine table with Spark's
+  exactly-once file sink.
+
+Everything runs in the JVM; the state grows with the number of distinct
+payloads and is meant for the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.operators.feed import parse_feed, quarantine
 from vigil.sources.schemas import RESULT_FEED, RULE_RESULTS
@@ -31,18 +32,6 @@ _VALUES = ["rule_id", "rule_run_dt", "col_tot_cnt", "col_invld_cnt", "col_invld_
 _QUARANTINE_SCHEMA = "msg_id bigint, runner string, received_at timestamp_ntz, payload string, reason string"
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.loc[[rows["received_at"].idxmin()]]
-    out = first[_VALUES].copy()
-    out["loaded_at"] = first["received_at"].values
-    state.update((True,))
-    yield out
-
-
 def start_feed_ingest(
     spark: SparkSession,
     feed_path: str,
@@ -65,23 +54,43 @@ def start_feed_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parsed = parse_feed(reader.parquet(feed_path))
 
-    valid = parsed.where(F.col("reason").isNull()).select("payload", "received_at", *_VALUES)
-    loaded = valid.groupBy("payload").applyInPandasWithState(
-        _first_arrival, RULE_RESULTS, "loaded boolean", "append", GroupStateTimeout.NoTimeout
+    valid = parsed.where(F.col("reason").isNull()).withColumn("_batch_time", F.current_timestamp())
+    seen = valid.groupBy("payload").agg(
+        F.min("received_at").alias("loaded_at"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_last_batch"),
+        *[F.any_value(c).alias(c) for c in _VALUES],
     )
 
-    def sink(df: DataFrame, path: str, name: str):
-        w = df.writeStream.format("parquet").option("path", path).option(
-            "checkpointLocation", os.path.join(checkpoint_path, name)
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*_VALUES, "loaded_at")
+        new.write.mode("overwrite").parquet(os.path.join(results_path, f"batch_id={batch_id}"))
+
+    def trigger(w):
+        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
 
-    return sink(loaded, results_path, "loaded"), sink(quarantine(parsed), quarantine_path, "quarantine")
+    loaded = trigger(
+        seen.writeStream.outputMode("update")
+        .foreachBatch(write_new)
+        .option("checkpointLocation", os.path.join(checkpoint_path, "loaded"))
+    ).start()
+    bad = trigger(
+        quarantine(parsed)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", os.path.join(checkpoint_path, "quarantine"))
+    ).start()
+    return loaded, bad
 
 
 def read_loaded(spark: SparkSession, results_path: str) -> DataFrame:
-    return spark.read.schema(RULE_RESULTS).parquet(results_path)
+    """The loaded rows of every batch (the per-batch folders are one table)."""
+    try:
+        return spark.read.parquet(results_path).select(*[f.name for f in RULE_RESULTS.fields])
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], RULE_RESULTS)
+        raise
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
