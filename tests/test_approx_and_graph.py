@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import clean_pct, is_partial_failure
+from vigil.functions.columns import parse_percent, is_partial_failure
 from vigil.plans import jobs
 from vigil.sources.tables import read_data_owners, read_rule_results
 
@@ -35,7 +35,7 @@ def test_pct_quantiles_are_values_within_rank_bound(spark, sf001):
     p = baseline_periods(jobs.DEFAULT_AS_OF)
     hist = history_between(read_rule_results(spark, sf001), p.biannual_start, p.yesterday)
     values = {}
-    for r in hist.select("rule_id", clean_pct().alias("v")).where("v IS NOT NULL AND rule_id IS NOT NULL").collect():
+    for r in hist.select("rule_id", parse_percent().alias("v")).where("v IS NOT NULL AND rule_id IS NOT NULL").collect():
         values.setdefault(r.rule_id, []).append(r.v)
     for r in jobs.approx_pct_quantiles(spark, sf001).collect():
         vs = sorted(values[r.rule_id])

@@ -81,3 +81,33 @@ def test_stream_load_equals_batch_load_across_restarts(spark, sf001, tmp_path):
     want_bad = [tuple(r) for r in jobs.feed_quarantine(spark, sf001).collect()]
     assert diff_multisets([tuple(r) for r in loaded.collect()], want_loaded) == []
     assert diff_multisets([tuple(r) for r in bad.collect()], want_bad) == []
+
+
+def test_batch_load_appends_once(spark, sf001, tmp_path):
+    from vigil.plans.outputs import load_feed
+    from vigil.sources.tables import read_result_feed
+
+    feed_df = read_result_feed(spark, sf001)
+    results, bad = str(tmp_path / "rule_results"), str(tmp_path / "quarantine")
+    first = load_feed(spark, feed_df, results, bad)
+    again = load_feed(spark, feed_df, results, bad)
+    assert first[0] > 0 and first[1] > 0 and again == (0, 0)
+    want = [tuple(r) for r in jobs.ingest_result_feed(spark, sf001).collect()]
+    got = [tuple(r) for r in spark.read.parquet(results).select(*[c for c in jobs.ingest_result_feed(spark, sf001).columns]).collect()]
+    assert diff_multisets(got, want) == []
+
+
+def test_profiled_days_are_replaced_not_duplicated(spark, tmp_path):
+    from vigil.plans.outputs import write_measurements
+    from vigil.plans.profile import Rule, profile_rules
+
+    # A made-up monitored table: two days of rows with a nullable amount.
+    rows = [(dt.date(2024, 1, 1), 5.0), (dt.date(2024, 1, 1), None), (dt.date(2024, 1, 2), -1.0)]
+    table = spark.createDataFrame(rows, "d date, amount double")
+    rules = [Rule(1, "t", F.col("amount") < 0), Rule(2, "t", F.col("amount").isNull())]
+    out = str(tmp_path / "rule_results")
+    m = profile_rules(table, F.col("d"), rules, dt.date(2024, 1, 3))
+    write_measurements(m, out)
+    write_measurements(m, out)
+    got = sorted((r.rule_id, r.run_day, r.col_tot_cnt, r.col_invld_cnt) for r in spark.read.parquet(out).collect())
+    assert got == [(1, dt.date(2024, 1, 1), 2, 0), (1, dt.date(2024, 1, 2), 1, 1), (2, dt.date(2024, 1, 1), 2, 1), (2, dt.date(2024, 1, 2), 1, 0)]

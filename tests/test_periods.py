@@ -37,9 +37,14 @@ def test_every_day_of_a_leap_year_matches_columns(spark):
         P.col_months_end(F.col("as_of")).alias("me"),
         F.add_months(P.col_month_start(F.col("as_of")), -6).alias("bs"),
         P.col_volume_quarter_start(F.col("as_of")).alias("vq"),
-    )
+        *P.previous_week(F.col("as_of")),
+        *P.previous_months(F.col("as_of"), 3),
+        P.value_in_period(F.lit(1), P.days_before(F.col("as_of"), 1), P.previous_months(F.col("as_of"), 1)).alias("in1"),
+    ).toDF("as_of", "ws", "me", "bs", "vq", "w_lo", "w_hi", "q_lo", "q_hi", "in1")
     for r in df.collect():
         p = P.baseline_periods(r.as_of)
         assert (r.ws, r.me, r.bs, r.vq) == (p.week_start, p.months_end, p.biannual_start, p.volume_quarter_start)
         assert p.week_start.isoweekday() == 7 and (p.week_end - p.week_start).days == 6
+        assert (r.w_lo, r.w_hi, r.q_lo, r.q_hi) == (p.week_start, p.week_end, p.quarter_start, p.months_end)
+        assert (r.in1 == 1) == (r.as_of.day == 1)
         assert p.week_end < r.as_of <= p.week_end + dt.timedelta(days=7)

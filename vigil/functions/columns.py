@@ -35,7 +35,7 @@ def between_days(first: dt.date, last: dt.date, ts: str = "rule_run_dt") -> Colu
     return (F.col(ts) >= ts_ntz(first)) & (F.col(ts) < ts_ntz(last + dt.timedelta(days=1)))
 
 
-def clean_pct(c="col_invld_pct") -> Column:
+def parse_percent(c="col_invld_pct") -> Column:
     """Invalid percentage with NaN treated as missing.
 
     Text input is accepted as well: it is cast with ``try_cast`` so that
@@ -50,19 +50,19 @@ def is_partial_failure(pct: Column | None = None, total: Column | None = None) -
 
     A null percentage or a null total is not a partial failure.
     """
-    p = clean_pct() if pct is None else pct
+    p = parse_percent() if pct is None else pct
     n = F.col("col_tot_cnt") if total is None else total
     return F.coalesce((p > 0) & (p < 100) & (n != 0), F.lit(False))
 
 
 def is_full_failure(pct: Column | None = None, total: Column | None = None) -> Column:
-    p = clean_pct() if pct is None else pct
+    p = parse_percent() if pct is None else pct
     n = F.col("col_tot_cnt") if total is None else total
     return F.coalesce((p == 100) & (n != 0), F.lit(False))
 
 
 def is_clean_run(pct: Column | None = None) -> Column:
-    p = clean_pct() if pct is None else pct
+    p = parse_percent() if pct is None else pct
     return F.coalesce(p == 0, F.lit(False))
 
 
@@ -81,15 +81,24 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def split_addresses(c="tech_owner_email") -> Column:
+    """Comma-separated addresses as an array of trimmed, non-empty parts (case kept)."""
+    col = F.col(c) if isinstance(c, str) else c
+    parts = F.transform(F.split(F.coalesce(col, F.lit("")), ","), strip_ws)
+    return F.filter(parts, lambda x: x != F.lit(""))
+
+
 def clean_addresses(c="tech_owner_email") -> Column:
-    """Comma-separated addresses as a sorted, distinct array of trimmed addresses.
+    """Addresses as a sorted, distinct array; a null list gives an empty array.
 
-    Empty parts are dropped and case is kept; a null list gives an empty array.
     Sorting is by code point.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    parts = F.transform(F.split(F.coalesce(col, F.lit("")), ","), strip_ws)
-    return F.array_sort(F.array_distinct(F.filter(parts, lambda x: x != F.lit(""))))
+    return F.array_sort(F.array_distinct(split_addresses(c)))
+
+
+def join_addresses(a="recipients") -> Column:
+    """A recipient array as one To line."""
+    return F.array_join(F.col(a) if isinstance(a, str) else a, ", ")
 
 
 def parse_threshold(c="table_threshold") -> Column:

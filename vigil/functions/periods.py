@@ -104,3 +104,28 @@ def col_months_end(as_of: Column) -> Column:
 
 def col_volume_quarter_start(as_of: Column) -> Column:
     return F.date_add(F.add_months(as_of, -3), 1)
+
+
+def days_before(d: Column, n: int) -> Column:
+    return F.date_sub(d, n)
+
+
+def months_before(d: Column, n: int) -> Column:
+    """Calendar months back; the day clamps to the target month's last day."""
+    return F.add_months(d, -n)
+
+
+def previous_week(as_of: Column) -> tuple[Column, Column]:
+    """First and last day of the last complete Sunday-to-Saturday week before as_of."""
+    return col_prev_week_start(as_of), F.date_sub(col_week_start(as_of), 1)
+
+
+def previous_months(as_of: Column, n: int) -> tuple[Column, Column]:
+    """First and last day of the last ``n`` complete calendar months before as_of."""
+    return months_before(col_month_start(as_of), n), col_months_end(as_of)
+
+
+def value_in_period(value: Column, day: Column, period: tuple[Column, Column]) -> Column:
+    """The value when the day lies in the (inclusive) period, otherwise null."""
+    lo, hi = period
+    return F.when(day.between(lo, hi), value)

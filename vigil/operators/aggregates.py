@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import clean_pct, run_day
+from vigil.functions.columns import parse_percent, run_day
 
 
 def daily_rule_aggregates(results: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def daily_rule_aggregates(results: DataFrame) -> DataFrame:
     NaN and null percentages are skipped, as are null totals; rows without a
     rule id or a day are left out.
     """
-    pct = clean_pct()
+    pct = parse_percent()
     return (
         results.where(F.col("rule_id").isNotNull() & F.col("rule_run_dt").isNotNull())
         .groupBy("rule_id", run_day().alias("day"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import clean_pct, is_partial_failure, run_day
+from vigil.functions.columns import parse_percent, is_partial_failure, run_day
 
 # HLL sketch size (log2 of buckets): relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -43,7 +43,7 @@ def approx_distinct_rules_per_day(results: DataFrame) -> DataFrame:
 
 def pct_quantiles(history: DataFrame) -> DataFrame:
     """Per rule: n and approximate 50th, 90th and 99th percentile of the rate."""
-    pct = clean_pct()
+    pct = parse_percent()
     q = F.percentile_approx(pct, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         history.where(F.col("rule_id").isNotNull() & pct.isNotNull())

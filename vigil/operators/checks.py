@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import (
     clean_addresses,
-    clean_pct,
+    parse_percent,
     is_active,
     normalize_domain,
     on_day,
@@ -56,7 +56,7 @@ def late_results(results: DataFrame, digest_hour: int = 0) -> DataFrame:
     day = run_day()
     cutoff = F.timestamp_add("HOUR", F.lit(24 + digest_hour), day.cast("timestamp_ntz"))
     late = F.col("loaded_at") >= cutoff
-    pct = clean_pct()
+    pct = parse_percent()
     partial = (pct > 0) & (pct < 100) & (F.col("col_tot_cnt") != 0)
     delay = F.timestamp_diff("MICROSECOND", F.col("rule_run_dt"), F.col("loaded_at")) / F.lit(3.6e9)
     return (
@@ -74,7 +74,7 @@ def late_results(results: DataFrame, digest_hour: int = 0) -> DataFrame:
 def rerun_summary(results: DataFrame) -> DataFrame:
     """Rules that ran more than once on a day: exact repeats and value spread."""
     measured = F.struct("rule_id", "rule_run_dt", "col_tot_cnt", "col_invld_cnt", "col_invld_pct")
-    pct = clean_pct()
+    pct = parse_percent()
     return (
         results.where(F.col("rule_run_dt").isNotNull())
         .groupBy("rule_id", run_day().alias("day"))

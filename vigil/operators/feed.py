@@ -18,7 +18,7 @@ with its earliest arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import strip_ws
@@ -133,16 +133,33 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def runner_feed_health(parsed: DataFrame) -> DataFrame:
-    """Per runner and arrival day: messages, invalid, redelivered and late messages."""
-    first = Window.partitionBy("payload").orderBy("received_at", "msg_id")
+    """Per runner and arrival day: messages, invalid, redelivered and late messages.
+
+    A message is a redelivery unless it is the first copy of its payload (by
+    arrival, then message id).  First copies are found with a partially
+    aggregated ``min_by`` per payload rather than a window, so a payload
+    delivered very many times never lands whole in one task.
+    """
     late = F.col("reason").isNull() & (F.to_date("rule_run_dt") < F.date_sub(F.to_date("received_at"), 1))
+    totals = parsed.groupBy("runner", F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
+    )
+    first = parsed.groupBy("payload").agg(
+        F.min_by(F.struct("runner", F.to_date("received_at").alias("day")), F.struct("received_at", "msg_id")).alias("f")
+    )
+    firsts = first.groupBy(F.col("f.runner").alias("runner"), F.col("f.day").alias("day")).agg(
+        F.count(F.lit(1)).alias("_first")
+    )
     return (
-        parsed.withColumn("_copy", F.row_number().over(first) > 1)
-        .groupBy("runner", F.to_date("received_at").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("reason").isNotNull()).alias("invalid"),
-            F.count_if("_copy").alias("redelivered"),
-            F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
+        totals.join(firsts, ["runner", "day"], "left")
+        .select(
+            "runner",
+            "day",
+            "messages",
+            "invalid",
+            (F.col("messages") - F.coalesce("_first", F.lit(0))).alias("redelivered"),
+            "late",
         )
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import clean_pct
+from vigil.functions.columns import parse_percent
 
 # Scale factor that makes the median absolute deviation estimate a standard deviation.
 MAD_SCALE = 1.4826
@@ -32,7 +32,7 @@ def spike_scores(current: DataFrame, history: DataFrame) -> DataFrame:
     ``current`` holds yesterday's runs tagged with ``as_of``; ``history`` the
     rule's runs before yesterday over the learning window.
     """
-    values = history.select("rule_id", clean_pct().alias("v")).where(F.col("v").isNotNull() & F.col("rule_id").isNotNull())
+    values = history.select("rule_id", parse_percent().alias("v")).where(F.col("v").isNotNull() & F.col("rule_id").isNotNull())
     med = values.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("history_runs"), F.percentile_approx("v", 0.5, ACCURACY).alias("median_pct")
     )
@@ -42,7 +42,7 @@ def spike_scores(current: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.percentile_approx(F.abs(F.col("v") - F.col("median_pct")), 0.5, ACCURACY).alias("mad_pct"))
     )
     runs = current.where(F.col("rule_id").isNotNull()).select(
-        "as_of", "rule_id", "rule_run_dt", clean_pct().alias("invalid_percent")
+        "as_of", "rule_id", "rule_run_dt", parse_percent().alias("invalid_percent")
     )
     spread = F.greatest(F.lit(MAD_SCALE) * F.col("mad_pct"), F.lit(MIN_PCT_SPREAD))
     score = F.abs(F.col("invalid_percent") - F.col("median_pct")) / spread

@@ -8,14 +8,15 @@ backfill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import alert_subject, date_label, html_escape
 from vigil.operators.rate import AVERAGES, DIFFS, REPORT_COLUMNS
 from vigil.operators.render import Links, body, html_rows
 from vigil.operators import routing
-from vigil.operators.routing import domain_recipients, empty_recipients
+from vigil.operators.digest import worst_first
+from vigil.operators.routing import domain_recipients
 from vigil.operators.volume import VOLUME_COLUMNS
 
 OUTBOX_COLUMNS = ["kind", "as_of", "group_key", "subject", "recipients", "row_count", "body_html"]
@@ -56,9 +57,7 @@ def digest_messages(ranked: DataFrame, owners: DataFrame, env: str = "DEV", link
     made, with an empty recipient list.
     """
     rows = html_rows(ranked, ["as_of", "domain"], DIGEST_TABLE, "position")
-    routed = rows.join(domain_recipients(owners), "domain", "left").withColumn(
-        "recipients", F.coalesce("recipients", empty_recipients())
-    )
+    routed = routing.route_by_domain(rows, owners, keep_unowned=True)
     text = F.concat(
         F.lit("The quality checks of "),
         date_label(F.date_sub("as_of", 1)),
@@ -74,10 +73,7 @@ def digest_messages(ranked: DataFrame, owners: DataFrame, env: str = "DEV", link
 
 def rank_rate_rows(report: DataFrame) -> DataFrame:
     """Position of each spike row inside its domain's message, highest rate first."""
-    order = [F.col("invalid_percent").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in ["db_name", "table_name", "run_date", "total_count", *AVERAGES, *DIFFS]
-    ]
-    return report.withColumn("position", F.row_number().over(Window.partitionBy("as_of", "domain").orderBy(*order)))
+    return worst_first(report, "domain", "invalid_percent", ["db_name", "table_name", "run_date", "total_count", *AVERAGES, *DIFFS])
 
 
 def rate_recipients(spikes: DataFrame, owners: DataFrame) -> DataFrame:
@@ -90,10 +86,11 @@ def rate_messages(
     spikes: DataFrame, owners: DataFrame, env: str = "DEV", links: Links = Links(), threshold: float = 50
 ) -> DataFrame:
     """One message per (as_of, domain) of the rate spikes whose domain has recipients."""
-    owned = domain_recipients(owners).where(F.size("recipients") > 0)
-    rows = html_rows(
-        rank_rate_rows(spikes.where(F.col("domain").isNotNull())), ["as_of", "domain"], RATE_TABLE, "position"
-    ).join(owned, "domain")
+    rows = routing.route_by_domain(
+        html_rows(rank_rate_rows(spikes.where(F.col("domain").isNotNull())), ["as_of", "domain"], RATE_TABLE, "position"),
+        owners,
+        keep_unowned=False,
+    )
     text = F.concat(
         F.lit("Invalid rates of "),
         date_label(F.date_sub("as_of", 1)),

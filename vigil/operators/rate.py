@@ -14,10 +14,10 @@ table, domain) as stored, so a group's sum can exceed 100.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import clean_pct
+from vigil.functions.columns import parse_percent
 from vigil.functions.periods import col_month_start, col_prev_week_start, col_week_start
 
 AVERAGES = ["week_avg", "month_avg", "quarter_avg", "biannual_avg"]
@@ -92,6 +92,34 @@ def rate_baselines(keys: DataFrame, daily: DataFrame) -> DataFrame:
     return cell_means(joined, ["rule_id", "as_of"])
 
 
+def baseline_deltas(df: DataFrame, value: str, baselines: dict[str, str]) -> DataFrame:
+    """Adds ``value - baseline`` per (baseline column -> delta column); a missing baseline counts as 0."""
+    return df.withColumns({d: F.col(value) - F.coalesce(F.col(b).cast("double"), F.lit(0.0)) for b, d in baselines.items()})
+
+
+def any_beyond(columns: list[str], threshold: float) -> Column:
+    """True when some column's absolute value is strictly above the threshold; nulls never pass."""
+    passes = F.lit(False)
+    for c in columns:
+        passes = passes | F.coalesce(F.abs(F.col(c)) > F.lit(threshold), F.lit(False))
+    return passes
+
+
+def rate_spike_gate(comparison: DataFrame, threshold: float = 50) -> DataFrame:
+    """Runs whose difference from some baseline exceeds the threshold, up or down."""
+    return comparison.where(any_beyond(DIFFS, threshold))
+
+
+def attach_table_details(runs: DataFrame, details: DataFrame) -> DataFrame:
+    """Left join of runs to their rule's distinct locations; unknown rules keep null locations."""
+    return runs.join(details, "rule_id", "left")
+
+
+def attach_baselines(runs: DataFrame, baselines: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of runs to their baselines; a run without history keeps null averages."""
+    return runs.join(baselines.drop(*[c for c in ("rule_id", "as_of") if c not in on]), on, "left")
+
+
 def rate_comparison(
     current: DataFrame, details: DataFrame, baselines: DataFrame, threshold: float = 50, on: list[str] | None = None
 ) -> DataFrame:
@@ -108,15 +136,12 @@ def rate_comparison(
         "as_of",
         "rule_id",
         "run_date",
-        clean_pct().alias("invalid_percent"),
+        parse_percent().alias("invalid_percent"),
         F.col("col_tot_cnt").alias("total_count"),
     )
-    joined = runs.join(details, "rule_id", "left").join(baselines.drop(*[c for c in ("rule_id", "as_of") if c not in on]), on, "left")
-    p = F.col("invalid_percent")
-    diffs = {d: p - F.coalesce(F.col(a), F.lit(0.0)) for a, d in zip(AVERAGES, DIFFS)}
-    out = joined.withColumns(diffs)
-    spiking = F.coalesce(F.greatest(*[F.abs(F.col(d)) for d in DIFFS]) > F.lit(threshold), F.lit(False))
-    return out.withColumn("spiking", spiking).select(
+    joined = attach_baselines(attach_table_details(runs, details), baselines, on)
+    out = baseline_deltas(joined, "invalid_percent", dict(zip(AVERAGES, DIFFS)))
+    return out.withColumn("spiking", any_beyond(DIFFS, threshold)).select(
         "as_of", "rule_id", *REPORT_KEYS, "run_date", "invalid_percent", "total_count", *AVERAGES, *DIFFS, "spiking"
     )
 
@@ -134,7 +159,9 @@ def rate_rollup(comparison: DataFrame) -> DataFrame:
 
 def table_gate(report: DataFrame, threshold: float = 50) -> DataFrame:
     """Report groups whose summed differences pass the threshold; null sums never pass."""
-    passes = F.lit(False)
-    for d in DIFFS:
-        passes = passes | F.coalesce(F.abs(F.col(d)) > F.lit(threshold), F.lit(False))
-    return report.where(passes)
+    return report.where(any_beyond(DIFFS, threshold))
+
+
+def order_by_run_date(report: DataFrame) -> DataFrame:
+    """The rate report in a stable order for display: date, then the group keys."""
+    return report.orderBy(*[F.col(c).asc_nulls_last() for c in ("as_of", "run_date", *REPORT_KEYS) if c in report.columns])

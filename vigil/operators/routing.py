@@ -46,6 +46,30 @@ def domain_recipients(owners: DataFrame) -> DataFrame:
     return collect_recipients(owners, "domain")
 
 
+def attach_table_owners(report: DataFrame, owner_rows: DataFrame) -> DataFrame:
+    """Pair each report row with every owner row of its table (exact name match)."""
+    return report.join(owner_rows, "table_name")
+
+
+def threshold_breaches(pairs: DataFrame) -> DataFrame:
+    """Owner pairs where both rounded differences are strictly above the owner's threshold."""
+    return pairs.where((F.col("week_diff") > F.col("threshold")) & (F.col("quarter_diff") > F.col("threshold")))
+
+
+def route_by_domain(groups: DataFrame, owners: DataFrame, keep_unowned: bool) -> DataFrame:
+    """Attach each domain's recipients by exact match.
+
+    With ``keep_unowned`` a domain without owners keeps an empty list (the
+    digest); otherwise it and domains whose list is empty drop out (spikes).
+    """
+    recipients = domain_recipients(owners)
+    if keep_unowned:
+        return groups.join(recipients, "domain", "left").withColumn(
+            "recipients", F.coalesce("recipients", empty_recipients())
+        )
+    return groups.join(recipients.where(F.size("recipients") > 0), "domain")
+
+
 def volume_recipients(report: DataFrame, owners: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Per reported table, the owners whose own threshold both rounded diffs exceed.
 
@@ -55,8 +79,8 @@ def volume_recipients(report: DataFrame, owners: DataFrame, carry: list[str] | N
     carry = carry or []
     usable = owner_thresholds(owners).where("usable").select("table_name", "recipients", "threshold")
     keys = [c for c in ("as_of",) if c in report.columns] + ["table_name"]
-    pairs = report.select(*keys, "week_diff", "quarter_diff", *carry).join(usable, "table_name")
-    kept = pairs.where((F.col("week_diff") > F.col("threshold")) & (F.col("quarter_diff") > F.col("threshold")))
+    pairs = attach_table_owners(report.select(*keys, "week_diff", "quarter_diff", *carry), usable)
+    kept = threshold_breaches(pairs)
     return (
         kept.select(*keys, *carry, F.explode("recipients").alias("address"))
         .groupBy(*keys)

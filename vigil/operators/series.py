@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import clean_pct, is_clean_run, is_full_failure, is_partial_failure, normalize_domain, run_day
+from vigil.functions.columns import parse_percent, is_clean_run, is_full_failure, is_partial_failure, normalize_domain, run_day
 
 
 def _with_day(results: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def _with_day(results: DataFrame) -> DataFrame:
 
 def rule_daily_series(results: DataFrame) -> DataFrame:
     """Per rule and run day: runs and the invalid-rate summary."""
-    pct = clean_pct()
+    pct = parse_percent()
     return (
         _with_day(results)
         .where(F.col("rule_id").isNotNull())

@@ -22,9 +22,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import is_active, round2
+from vigil.functions.columns import round2
 from vigil.functions.periods import col_months_end, col_prev_week_start, col_volume_quarter_start
-from vigil.operators.rate import period_sums
+from vigil.operators.digest import active_rules
+from vigil.operators.rate import baseline_deltas, period_sums
 
 VOLUME_COLUMNS = ["table_name", "today_total_count", "last_week_avg", "week_diff", "last_3_months_avg", "quarter_diff"]
 
@@ -57,7 +58,7 @@ def volume_baselines(current: DataFrame, daily: DataFrame, metadata: DataFrame,
     in [first, last]; ``daily`` the per-rule daily aggregates covering the
     volume quarter of ``first`` through yesterday of ``last``.
     """
-    active = metadata.where(is_active()).select("rule_id", F.col("src_tbl").alias("table_name"))
+    active = active_rules(metadata).select("rule_id", F.col("src_tbl").alias("table_name"))
     per_rule = active.groupBy("rule_id").agg(F.count(F.lit(1)).alias("m"))
     per_table = active.groupBy("rule_id", "table_name").agg(F.count(F.lit(1)).alias("c"))
 
@@ -116,12 +117,8 @@ def volume_baselines(current: DataFrame, daily: DataFrame, metadata: DataFrame,
 
 def with_raw_diffs(baselines: DataFrame) -> DataFrame:
     """Unrounded differences; a missing average counts as 0."""
-    t = F.col("today_total_count")
-    return baselines.withColumns(
-        {
-            "week_diff": t - F.coalesce("last_week_avg", F.lit(0.0)),
-            "quarter_diff": t - F.coalesce("last_3_months_avg", F.lit(0.0)),
-        }
+    return baseline_deltas(
+        baselines, "today_total_count", {"last_week_avg": "week_diff", "last_3_months_avg": "quarter_diff"}
     )
 
 
@@ -136,9 +133,17 @@ def volume_report(baselines: DataFrame) -> DataFrame:
     return rounded_report(with_raw_diffs(baselines))
 
 
-def volume_spikes(baselines: DataFrame, threshold: float = 1) -> DataFrame:
-    """Tables whose unrounded week or quarter difference exceeds the threshold (rises only)."""
-    raw = with_raw_diffs(baselines)
+def volume_screen(raw: DataFrame, threshold: float = 1) -> DataFrame:
+    """Rows whose unrounded week or quarter difference is strictly above the threshold (rises only)."""
     t = F.lit(threshold)
-    screened = raw.where(F.coalesce((F.col("week_diff") > t) | (F.col("quarter_diff") > t), F.lit(False)))
-    return rounded_report(screened)
+    return raw.where(F.coalesce((F.col("week_diff") > t) | (F.col("quarter_diff") > t), F.lit(False)))
+
+
+def volume_spikes(baselines: DataFrame, threshold: float = 1) -> DataFrame:
+    """The volume report screened before rounding by one fixed threshold."""
+    return rounded_report(volume_screen(with_raw_diffs(baselines), threshold))
+
+
+def order_by_table(report: DataFrame) -> DataFrame:
+    """The volume report in table order for display."""
+    return report.orderBy(*[F.col(c).asc_nulls_last() for c in ("as_of", "table_name") if c in report.columns])

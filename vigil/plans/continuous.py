@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import clean_pct, is_clean_run, is_full_failure, is_partial_failure, run_day
+from vigil.functions.columns import parse_percent, is_clean_run, is_full_failure, is_partial_failure, run_day
 from vigil.operators import series
 from vigil.sources.tables import read_rule_metadata, stream_location
 from vigil.streaming import ingest, upsert
@@ -54,7 +54,7 @@ def daily_rule_aggregates_upsert(
     stream = _results_stream(spark, source, max_files_per_trigger).where(
         F.col("rule_id").isNotNull() & F.col("rule_run_dt").isNotNull()
     )
-    pct = clean_pct()
+    pct = parse_percent()
     aggs = [
         F.count(F.lit(1)).alias("runs"),
         F.sum(pct).alias("pct_sum"),

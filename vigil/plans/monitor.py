@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.columns import join_addresses
 from vigil.functions.periods import DAY, baseline_periods, to_date
 from vigil.operators import digest as dg
 from vigil.operators import messages as msg
@@ -197,7 +198,7 @@ def outbox_by_recipient(outbox: DataFrame) -> DataFrame:
         "group_key",
         F.explode("recipients").alias("recipient"),
         "subject",
-        F.array_join("recipients", ", ").alias("to_line"),
+        join_addresses("recipients").alias("to_line"),
     )
 
 

@@ -86,3 +86,69 @@ def backfill(
         write_days(build(t, chunk[0], chunk[-1]), output, kind, chunk)
         mark_done(spark, output, kind, chunk)
     return todo
+
+
+def write_measurements(measurements: DataFrame, path: str) -> None:
+    """Store profiled measurements in rule_results, one partition per run day.
+
+    Dynamic partition overwrite replaces exactly the days being written, so
+    profiling a day again does not add its rows twice.
+    """
+    from pyspark.sql import functions as F
+
+    (
+        measurements.withColumn("run_day", F.to_date("rule_run_dt"))
+        .withColumn("loaded_at", F.col("rule_run_dt"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_day")
+        .parquet(path)
+    )
+
+
+def load_feed(spark: SparkSession, feed: DataFrame, results_path: str, quarantine_path: str) -> tuple[int, int]:
+    """Append the feed's valid rows to rule_results and its invalid messages to quarantine.
+
+    A rerun over the same feed adds nothing: loaded rows already present (all
+    six values equal, compared null-safely) and quarantined message ids already
+    present are skipped.  The existing tables are read only over the feed's
+    arrival window, so the check does not scan the whole history.  Returns the
+    numbers of rows appended.
+    """
+    from pyspark.sql import functions as F
+
+    from vigil.operators import feed as fd
+    from vigil.sources.schemas import RULE_RESULTS
+
+    parsed = fd.parse_feed(feed).cache()
+    window = parsed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    if window["lo"] is None:
+        parsed.unpersist()
+        return 0, 0
+    lo, hi = F.lit(window["lo"]).cast("timestamp_ntz"), F.lit(window["hi"]).cast("timestamp_ntz")
+
+    def existing(path, schema, column):
+        try:
+            return spark.read.schema(schema).parquet(path).where(F.col(column).between(lo, hi))
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
+
+    new_rows = fd.loaded_rows(parsed)
+    present = existing(results_path, RULE_RESULTS, "loaded_at")
+    if present is not None:
+        cond = [new_rows[c].eqNullSafe(present[c]) for c in new_rows.columns]
+        new_rows = new_rows.join(present, cond, "left_anti")
+    new_rows = new_rows.cache()
+    bad = fd.quarantine(parsed)
+    seen = existing(quarantine_path, "msg_id bigint, runner string, received_at timestamp_ntz, payload string, reason string", "received_at")
+    if seen is not None:
+        bad = bad.join(seen.select("msg_id"), "msg_id", "left_anti")
+    bad = bad.cache()
+    counts = (new_rows.count(), bad.count())
+    new_rows.write.mode("append").parquet(results_path)
+    bad.write.mode("append").parquet(quarantine_path)
+    for df in (new_rows, bad, parsed):
+        df.unpersist()
+    return counts

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import rate as rt
 from vigil.operators.aggregates import daily_rule_aggregates
-from vigil.functions.columns import clean_pct, run_day
+from vigil.functions.columns import parse_percent, run_day
 from vigil.functions.periods import col_month_start, col_week_start
 
 DAILY_SCHEMA = "rule_id bigint, day date, runs bigint, pct_sum double, pct_n bigint, tot_sum bigint, tot_n bigint"
@@ -47,7 +47,7 @@ def arrival_baselines(runs: DataFrame, known_daily: DataFrame) -> DataFrame:
     """
     keyed = runs.where(F.col("rule_id").isNotNull())
     run_cells = rt.baseline_cells(keyed.select("run_id", "rule_id", "as_of", "loaded_at"), ["run_id", "rule_id", "as_of", "loaded_at"])
-    pct = clean_pct()
+    pct = parse_percent()
     day = F.col("run_date")
     hist_cells = keyed.where(pct.isNotNull()).select(
         "rule_id",
