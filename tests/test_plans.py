@@ -48,3 +48,15 @@ def test_no_python_in_batch_plans(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
+
+
+def test_small_catalogue_joins_become_broadcasts_at_run_time(spark, sf001):
+    df = jobs.invalid_digest(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("extended")
+    assert "strategy=broadcast" not in buf.getvalue()

@@ -66,11 +66,18 @@ class _Reports:
             spark = self.t.spark
             ensure_checkpoint_dir(spark)
             hist = history_between(self.t.results, baseline_periods(self.a).biannual_start, self.b - DAY)
-            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            parts = _partitions(spark)
             self._daily = daily_rule_aggregates(hist).repartition(parts, "rule_id").checkpoint()
         return self._daily
 
 
+def _partitions(spark) -> int:
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        return spark.sparkContext.defaultParallelism
+
+
 def _reports(t: Tables, first, last) -> _Reports:
     a, b = _span(first, last)
     cache = t.__dict__.setdefault("_reports", {})
