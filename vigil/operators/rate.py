@@ -14,11 +14,13 @@ table, domain) as stored, so a group's sum can exceed 100.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import parse_percent
-from vigil.functions.periods import col_month_start, col_prev_week_start, col_week_start
+from vigil.functions.periods import add_months, col_month_start, col_prev_week_start, col_week_start
 
 AVERAGES = ["week_avg", "month_avg", "quarter_avg", "biannual_avg"]
 DIFFS = ["weekly_diff", "monthly_diff", "quarterly_diff", "biannual_diff"]
@@ -79,17 +81,64 @@ def cell_means(joined: DataFrame, key_cols: list[str]) -> DataFrame:
     )
 
 
-def rate_baselines(keys: DataFrame, daily: DataFrame) -> DataFrame:
-    """Baselines for each (rule_id, as_of) of ``keys``.
+def rate_baselines(keys: DataFrame, daily: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Baselines for each (rule_id, as_of) of ``keys``, report days in [first, last].
 
-    Each key is expanded into its seven cells (last week and each of the six
-    months before as_of) and equi-joined with the cell sums, so a date range of
-    reports costs one join rather than one scan per day.  ``daily`` should
-    cover the half-year before the earliest as_of.
+    Week sums are looked up by the Sunday that starts as_of's previous week.
+    Month sums are laid on a dense grid of calendar months per rule, and
+    running windows over the month index give the one-, three- and six-month
+    sums ending with last month; each key then needs a single month lookup.
+    Both lookups are equi-joins, so a whole date range of reports costs two
+    joins rather than one scan per day.  ``daily`` should cover the half-year
+    before the earliest as_of through the day before the latest.
     """
-    expanded = baseline_cells(keys, ["rule_id", "as_of"])
-    joined = expanded.join(period_sums(daily, "pct"), ["rule_id", "kind", "start"], "left")
-    return cell_means(joined, ["rule_id", "as_of"])
+    cells = period_sums(daily, "pct")
+    weeks = cells.where(F.col("kind") == "w").select(
+        "rule_id", F.col("start").alias("wk"), F.col("s").alias("w_s"), F.col("n").alias("w_n")
+    )
+    month_sums = cells.where(F.col("kind") == "m").select("rule_id", F.col("start").alias("pm"), "s", "n")
+    a = F.col("as_of")
+    wanted = keys.select("rule_id", F.add_months(col_month_start(a), -1).alias("pm"), col_prev_week_start(a).alias("wk"), "as_of")
+    # The grid runs from the first month of the earliest half-year to the latest lookup month.
+    lo = add_months(first.replace(day=1), -6)
+    hi = add_months(last.replace(day=1), -1)
+    grid = (
+        wanted.select("rule_id")
+        .distinct()
+        .select("rule_id", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH"))).alias("pm"))
+    )
+    idx = F.year("pm") * 12 + F.month("pm")
+    w = Window.partitionBy("rule_id").orderBy(idx)
+
+    def rolling(col, months):
+        return F.sum(F.coalesce(F.col(col), F.lit(0))).over(w.rangeBetween(-(months - 1), 0))
+
+    rolled = grid.join(month_sums, ["rule_id", "pm"], "left").select(
+        "rule_id",
+        "pm",
+        F.col("s").alias("m1_s"),
+        F.col("n").alias("m1_n"),
+        rolling("s", 3).alias("m3_s"),
+        rolling("n", 3).alias("m3_n"),
+        rolling("s", 6).alias("m6_s"),
+        rolling("n", 6).alias("m6_n"),
+    )
+
+    def mean(s_col, n_col):
+        return F.when(F.col(n_col) > 0, F.col(s_col) / F.col(n_col))
+
+    return (
+        wanted.join(weeks, ["rule_id", "wk"], "left")
+        .join(rolled, ["rule_id", "pm"], "left")
+        .select(
+            "rule_id",
+            "as_of",
+            mean("w_s", "w_n").alias("week_avg"),
+            mean("m1_s", "m1_n").alias("month_avg"),
+            mean("m3_s", "m3_n").alias("quarter_avg"),
+            mean("m6_s", "m6_n").alias("biannual_avg"),
+        )
+    )
 
 
 def baseline_deltas(df: DataFrame, value: str, baselines: dict[str, str]) -> DataFrame:

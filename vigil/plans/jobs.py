@@ -3,7 +3,7 @@
 A source is a directory of ``<table>.parquet`` files or ``catalog:<database>``
 (see ``vigil.sources.tables``).  Report days, thresholds, environment and
 message links are keyword arguments; nothing reads the wall clock.  Jobs that
-report on one day return the contract columns without ``as_of``; range jobs
+report on one day return their report columns without ``as_of``; range jobs
 keep it.
 """
 

@@ -120,12 +120,12 @@ def rate_baselines(t: Tables, first, last=None, keys: DataFrame | None = None) -
             .distinct()
             .select("rule_id", F.explode(days).alias("as_of"))
         )
-    return rt.rate_baselines(keys, r.daily)
+    return rt.rate_baselines(keys, r.daily, a, b)
 
 
 def rate_comparison(t: Tables, first, last=None, threshold: float = 50, with_details: bool = True) -> DataFrame:
     r = _reports(t, first, last)
-    baselines = rt.rate_baselines(r.rate_keys, r.daily)
+    baselines = rt.rate_baselines(r.rate_keys, r.daily, r.a, r.b)
     if with_details:
         details = r.details
     else:
