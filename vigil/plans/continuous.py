@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import parse_percent, is_clean_run, is_full_failure, is_partial_failure, run_day
 from vigil.operators import series
+from vigil.sources.outbox import path_exists
 from vigil.sources.tables import read_rule_metadata, stream_location
 from vigil.streaming import ingest, upsert
 from vigil.streaming.scratch import fresh_dir
@@ -130,9 +131,6 @@ def stream_rate_spike_alerts(
         threshold,
     )
     _await(q)
-    try:
-        return spark.read.parquet(alerts)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    if not path_exists(spark, alerts):
         return spark.createDataFrame([], "rule_id bigint")
+    return spark.read.parquet(alerts)

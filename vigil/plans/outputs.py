@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.functions.periods import date_range, to_date
 from vigil.plans import monitor
 from vigil.operators.render import Links
-from vigil.sources.outbox import done_days, mark_done, write_days, write_outbox
+from vigil.sources.outbox import done_days, mark_done, path_exists, write_days, write_outbox
 from vigil.sources.tables import Tables
 
 KINDS = ("digest", "rate_spike", "volume_spike")
@@ -128,12 +128,9 @@ def load_feed(spark: SparkSession, feed: DataFrame, results_path: str, quarantin
     lo, hi = F.lit(window["lo"]).cast("timestamp_ntz"), F.lit(window["hi"]).cast("timestamp_ntz")
 
     def existing(path, schema, column):
-        try:
-            return spark.read.schema(schema).parquet(path).where(F.col(column).between(lo, hi))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
+        if not path_exists(spark, path):
+            return None
+        return spark.read.schema(schema).parquet(path).where(F.col(column).between(lo, hi))
 
     new_rows = fd.loaded_rows(parsed)
     present = existing(results_path, RULE_RESULTS, "loaded_at")

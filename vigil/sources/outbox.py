@@ -55,15 +55,19 @@ def write_days(df: DataFrame, path: str, kind: str, days: list[dt.date]) -> None
             empty.drop("as_of").write.mode("overwrite").parquet(partition_path(path, kind, day))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def done_days(spark: SparkSession, path: str, kind: str) -> set[dt.date]:
     """Days recorded as complete in the progress log of ``path``."""
     log = os.path.join(path, "_progress", f"kind={kind}")
-    try:
-        rows = spark.read.parquet(log).select("as_of").distinct().collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return set()
-        raise
+    if not path_exists(spark, log):
+        return set()
+    rows = spark.read.schema("as_of date").parquet(log).select("as_of").distinct().collect()
     return {r["as_of"] for r in rows}
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import rate as rt
 from vigil.operators.aggregates import daily_rule_aggregates
+from vigil.sources.outbox import path_exists
 from vigil.functions.columns import parse_percent, run_day
 from vigil.functions.periods import col_month_start, col_week_start
 
@@ -27,12 +28,9 @@ DAILY_SCHEMA = "rule_id bigint, day date, runs bigint, pct_sum double, pct_n big
 
 
 def _known_daily(spark: SparkSession, deltas: str, batch_id: int) -> DataFrame:
-    try:
-        log = spark.read.schema(DAILY_SCHEMA + ", batch_id bigint").parquet(deltas)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    if not path_exists(spark, deltas):
         return spark.createDataFrame([], DAILY_SCHEMA)
+    log = spark.read.schema(DAILY_SCHEMA + ", batch_id bigint").parquet(deltas)
     return (
         log.where(F.col("batch_id") < batch_id)
         .groupBy("rule_id", "day")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.feed import parse_feed, quarantine
+from vigil.sources.outbox import path_exists
 from vigil.sources.schemas import RESULT_FEED, RULE_RESULTS
 
 _VALUES = ["rule_id", "rule_run_dt", "col_tot_cnt", "col_invld_cnt", "col_invld_pct"]
@@ -85,12 +86,9 @@ def start_feed_ingest(
 
 def read_loaded(spark: SparkSession, results_path: str) -> DataFrame:
     """The loaded rows of every batch (the per-batch folders are one table)."""
-    try:
-        return spark.read.parquet(results_path).select(*[f.name for f in RULE_RESULTS.fields])
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], RULE_RESULTS)
-        raise
+    if not path_exists(spark, results_path):
+        return spark.createDataFrame([], RULE_RESULTS)
+    return spark.read.schema(RULE_RESULTS).parquet(results_path).select(*[f.name for f in RULE_RESULTS.fields])
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
