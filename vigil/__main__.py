@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--last", required=True)
     b.add_argument("--chunk-days", type=int, default=31)
     i = sub.add_parser("ingest")
-    i.add_argument("--feed", required=True, help="folder of feed files")
+    i.add_argument("--feed", required=True, help="folder of feed files, or one feed file")
     i.add_argument("--results", required=True)
     i.add_argument("--quarantine", required=True)
     i.add_argument("--checkpoint", required=True)
@@ -60,8 +60,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest":
         from vigil.streaming.ingest import start_feed_ingest
 
+        folder, name = args.feed, None
+        if os.path.isfile(args.feed):
+            folder, name = os.path.dirname(os.path.abspath(args.feed)), os.path.basename(args.feed)
         queries = start_feed_ingest(
-            spark, args.feed, args.results, args.quarantine, args.checkpoint, available_now=not args.continuous
+            spark, folder, args.results, args.quarantine, args.checkpoint, available_now=not args.continuous, file_filter=name
         )
         for q in queries:
             q.awaitTermination()
