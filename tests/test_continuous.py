@@ -58,3 +58,23 @@ def test_spike_alerts_do_not_depend_on_batch_boundaries(spark, sf001, tmp_path):
     whole = run("one", [results])
     split = run("three", [results.where(lo < cuts[0]), results.where((lo >= cuts[0]) & (lo < cuts[1])), results.where(lo >= cuts[1])])
     assert whole and diff_multisets(split, whole) == []
+
+
+def test_compaction_keeps_the_table_and_skips_old_batches(spark, sf001, tmp_path):
+    from vigil.streaming import upsert
+
+    results = read_rule_results(spark, sf001)
+    bounds = results.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    mid = bounds[0] + (bounds[1] - bounds[0]) / 2
+    src = str(tmp_path / "src")
+    table = os.path.join(src, "rule_results.parquet")
+    results.where(F.col("loaded_at") < mid).coalesce(1).write.parquet(table)
+    work = str(tmp_path / "agg")
+    keys, values = ["rule_id", "day"], ["runs", "pct_sum", "pct_n", "tot_sum", "tot_n"]
+    continuous.daily_rule_aggregates_upsert(spark, src, work)
+    upto = upsert.compact(spark, os.path.join(work, "table"), keys, values)
+    assert upto >= 0
+    results.where(F.col("loaded_at") >= mid).coalesce(1).write.mode("append").parquet(table)
+    after = continuous.daily_rule_aggregates_upsert(spark, src, work)
+    want = jobs.rule_daily_series(spark, sf001).select("rule_id", "day", "runs")
+    assert diff_multisets([tuple(r) for r in after.select("rule_id", "day", "runs").collect()], [tuple(r) for r in want.collect()]) == []

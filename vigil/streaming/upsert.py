@@ -8,7 +8,8 @@ batch after a failure rewrites the same files.  Reading the table takes, per
 key, the row of the latest batch: an upsert log with latest-wins reads.
 
 Every batch also records the range of ``loaded_at`` it merged in
-``<table>/_merged``.
+``<table>/_merged``.  ``compact`` writes the current table as a snapshot;
+later reads take the snapshot plus the batches after it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.sources.outbox import path_exists
 from vigil.sources.schemas import RULE_RESULTS
 
 
@@ -63,8 +65,43 @@ def start_keyed_upsert(
     return w.start()
 
 
+def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    folder = os.path.join(table_path, "_snapshots")
+    if not path_exists(spark, folder):
+        return None
+    marks = spark.read.parquet(os.path.join(folder, "_done")).agg(F.max("upto")).first()[0]
+    return marks
+
+
 def read_latest(spark: SparkSession, table_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table: for each key, the values written by its latest batch."""
+    """The current table: for each key, the values written by its latest batch.
+
+    When a snapshot exists, only batches after it are read; partition pruning
+    on ``batch_id`` skips the older batch folders entirely.
+    """
+    upto = _latest_snapshot(spark, table_path)
     log = spark.read.parquet(table_path)
+    if upto is not None:
+        snap = spark.read.parquet(os.path.join(table_path, "_snapshots", f"upto={upto}")).withColumn(
+            "batch_id", F.lit(upto)
+        )
+        log = snap.unionByName(log.where(F.col("batch_id") > upto).select(*snap.columns))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
+def compact(spark: SparkSession, table_path: str, keys: list[str], values: list[str]) -> int:
+    """Write the current table as a snapshot so later reads skip the batches it covers.
+
+    The snapshot is written first and recorded afterwards, so a stop in between
+    leaves the previous snapshot in use.  Returns the last batch id covered.
+    """
+    upto = spark.read.parquet(table_path).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    current = read_latest(spark, table_path, keys, values)
+    current.write.mode("overwrite").parquet(os.path.join(table_path, "_snapshots", f"upto={upto}"))
+    spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(
+        os.path.join(table_path, "_snapshots", "_done")
+    )
+    return int(upto)
