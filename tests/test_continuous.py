@@ -45,19 +45,24 @@ def test_spike_alerts_do_not_depend_on_batch_boundaries(spark, sf001, tmp_path):
     cuts = [bounds[0] + (bounds[1] - bounds[0]) * f for f in (0.3, 0.7)]
     meta = spark.read.parquet(os.path.join(sf001, "rule_metadata.parquet"))
 
-    def run(name, pieces):
+    def run(name, pieces, every=50):
         src = str(tmp_path / name)
         table = os.path.join(src, "rule_results.parquet")
         for piece in pieces:
             piece.coalesce(1).write.mode("append").parquet(table)
         meta.write.parquet(os.path.join(src, "rule_metadata.parquet"))
-        alerts = continuous.stream_rate_spike_alerts(spark, src, str(tmp_path / (name + "_work")), max_files_per_trigger=1)
+        alerts = continuous.stream_rate_spike_alerts(
+            spark, src, str(tmp_path / (name + "_work")), max_files_per_trigger=1, snapshot_every=every
+        )
         return [tuple(r) for r in alerts.drop("batch_id").collect()]
 
     lo = F.col("loaded_at")
     whole = run("one", [results])
     split = run("three", [results.where(lo < cuts[0]), results.where((lo >= cuts[0]) & (lo < cuts[1])), results.where(lo >= cuts[1])])
     assert whole and diff_multisets(split, whole) == []
+    # Snapshots after every batch change nothing either.
+    pieces = [results.where(lo < cuts[0]), results.where((lo >= cuts[0]) & (lo < cuts[1])), results.where(lo >= cuts[1])]
+    assert diff_multisets(run("snap", pieces, every=1), whole) == []
 
 
 def test_compaction_keeps_the_table_and_skips_old_batches(spark, sf001, tmp_path):

@@ -116,6 +116,7 @@ def stream_rate_spike_alerts(
     work: str | None = None,
     max_files_per_trigger: int | None = None,
     threshold: float = 50,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """Rate-spike alerts raised per arriving batch against results loaded before it."""
     from vigil.streaming.alerts import start_rate_spike_alerts
@@ -129,6 +130,7 @@ def stream_rate_spike_alerts(
         os.path.join(work, "state"),
         os.path.join(work, "cp"),
         threshold,
+        snapshot_every=snapshot_every,
     )
     _await(q)
     if not path_exists(spark, alerts):

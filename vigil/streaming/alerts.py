@@ -7,8 +7,8 @@ arrives); results earlier in the same batch come from a running sum per rule
 and calendar cell in ``loaded_at`` order.  So the alerts do not depend on
 where batch boundaries fall.  Alerts and deltas are written per batch id in overwrite
 mode, so a replayed batch rewrites the same files and never counts twice.
-The deltas are small (one row per rule and day touched); compact them into a
-snapshot when the number of batches grows large.
+The deltas are small (one row per rule and day touched) and are summed into
+a snapshot every few batches.
 """
 
 from __future__ import annotations
@@ -27,15 +27,40 @@ from vigil.functions.periods import col_month_start, col_week_start
 DAILY_SCHEMA = "rule_id bigint, day date, runs bigint, pct_sum double, pct_n bigint, tot_sum bigint, tot_n bigint"
 
 
-def _known_daily(spark: SparkSession, deltas: str, batch_id: int) -> DataFrame:
+_SUMS = ("runs", "pct_sum", "pct_n", "tot_sum", "tot_n")
+
+
+def _snapshot_before(spark: SparkSession, snapshots: str, batch_id: int) -> int | None:
+    """The newest snapshot covering only batches before ``batch_id``."""
+    done = os.path.join(snapshots, "_done")
+    if not path_exists(spark, done):
+        return None
+    return spark.read.parquet(done).where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
+
+
+def _known_daily(spark: SparkSession, deltas: str, batch_id: int, snapshots: str | None = None) -> DataFrame:
+    """Per-rule daily sums of every batch before ``batch_id``.
+
+    Starts from the newest snapshot older than the batch (if any) and adds the
+    deltas after it, so a replayed batch sees exactly what it saw the first time.
+    """
     if not path_exists(spark, deltas):
         return spark.createDataFrame([], DAILY_SCHEMA)
-    log = spark.read.schema(DAILY_SCHEMA + ", batch_id bigint").parquet(deltas)
-    return (
-        log.where(F.col("batch_id") < batch_id)
-        .groupBy("rule_id", "day")
-        .agg(*[F.sum(c).alias(c) for c in ("runs", "pct_sum", "pct_n", "tot_sum", "tot_n")])
+    log = spark.read.schema(DAILY_SCHEMA + ", batch_id bigint").parquet(deltas).where(F.col("batch_id") < batch_id)
+    upto = _snapshot_before(spark, snapshots, batch_id) if snapshots else None
+    parts = log.drop("batch_id")
+    if upto is not None:
+        snap = spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(snapshots, f"upto={upto}"))
+        parts = snap.unionByName(log.where(F.col("batch_id") > upto).drop("batch_id"))
+    return parts.groupBy("rule_id", "day").agg(*[F.sum(c).alias(c) for c in _SUMS])
+
+
+def _snapshot(spark: SparkSession, deltas: str, snapshots: str, batch_id: int) -> None:
+    """Sum the deltas of batches up to ``batch_id`` into a snapshot, then record it."""
+    _known_daily(spark, deltas, batch_id + 1, snapshots).write.mode("overwrite").parquet(
+        os.path.join(snapshots, f"upto={batch_id}")
     )
+    spark.createDataFrame([(batch_id,)], "upto bigint").write.mode("append").parquet(os.path.join(snapshots, "_done"))
 
 
 def arrival_baselines(runs: DataFrame, known_daily: DataFrame) -> DataFrame:
@@ -94,10 +119,16 @@ def start_rate_spike_alerts(
     checkpoint_path: str,
     threshold: float = 50,
     available_now: bool = True,
+    snapshot_every: int = 50,
 ):
-    """Start the alerting query over a stream of loaded ``rule_results`` rows."""
+    """Start the alerting query over a stream of loaded ``rule_results`` rows.
+
+    Every ``snapshot_every`` batches the deltas are summed into a snapshot, so
+    the work per batch does not grow with the number of batches.
+    """
     spark = stream.sparkSession
     deltas = os.path.join(state_path, "daily_deltas")
+    snapshots = os.path.join(state_path, "daily_snapshots")
     details = rt.table_details(metadata)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -109,10 +140,12 @@ def start_rate_spike_alerts(
             .withColumn("run_id", F.monotonically_increasing_id())
             .persist()
         )
-        baselines = arrival_baselines(runs, _known_daily(spark, deltas, batch_id))
+        baselines = arrival_baselines(runs, _known_daily(spark, deltas, batch_id, snapshots))
         flagged = rt.rate_comparison(runs, details, baselines, threshold, on=["run_id"]).where("spiking")
         flagged.drop("spiking", "run_id").write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
         daily_rule_aggregates(batch).write.mode("overwrite").parquet(os.path.join(deltas, f"batch_id={batch_id}"))
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            _snapshot(spark, deltas, snapshots, batch_id)
         runs.unpersist()
         batch.unpersist()
 
