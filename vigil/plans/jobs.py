@@ -19,7 +19,7 @@ from vigil.functions.periods import baseline_periods
 from vigil.operators import approx, checks, feed, graph, learned, routing, series
 from vigil.operators import digest as dg
 from vigil.operators import rate as rt
-from vigil.operators.runs import history_between
+from vigil.operators.runs import current_runs, history_between
 from vigil.operators.render import Links
 from vigil.plans import monitor
 from vigil.sources.tables import Tables
@@ -317,7 +317,7 @@ def learned_spike_scores(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF)
     p = baseline_periods(as_of)
     t = Tables(spark, source)
     history = history_between(t.results, p.biannual_start, p.yesterday - dt.timedelta(days=1))
-    return _one_day(learned.spike_scores(monitor.current_runs(t.results, as_of), history))
+    return _one_day(learned.spike_scores(current_runs(t.results, as_of), history))
 
 
 def learned_volume_forecast(spark: SparkSession, source: str) -> DataFrame:

@@ -41,8 +41,8 @@ class _Reports:
     Yesterday's runs and one bounded per-rule daily aggregate (the half-year
     before the first report day through yesterday of the last) feed the
     digest, the rate and the volume analyses alike.  Built once per
-    ``Tables`` and range, so the plans of a daily run share these subplans
-    and Spark reuses their shuffles instead of scanning the history twice.
+    ``Tables`` and range, so the analyses of a daily run share them and the
+    history is scanned once per run.
     """
 
     def __init__(self, t: Tables, a: dt.date, b: dt.date):
@@ -56,11 +56,11 @@ class _Reports:
     def daily(self) -> DataFrame:
         """The bounded daily aggregate, computed once and checkpointed.
 
-        It is hash-partitioned by rule so the per-rule aggregations, windows and
-        joins downstream need no further shuffle, and it is written to the
-        session's checkpoint folder so every analysis reads the history scan's
-        result instead of scanning the history again, and a lost executor
-        does not force the scan to be redone.
+        It is hash-partitioned by rule, so per-rule aggregations and windows
+        over it can reuse that partitioning, and it is written to the session's
+        checkpoint folder, so every analysis reads the history scan's result
+        instead of scanning the history again and a lost executor does not
+        force the scan to be redone.
         """
         if self._daily is None:
             spark = self.t.spark
