@@ -59,3 +59,14 @@ def test_daily_run_and_resumable_backfill(spark, tmp_path):
     assert again == [golden.AS_OF, last]
     hist = spark.read.parquet(os.path.join(str(tmp_path / "hist"), "kind=rate_report"))
     assert hist.where(F.col("as_of") == golden.AS_OF).count() == 4
+
+
+def test_range_rerun_replaces_stale_days(spark, tmp_path):
+    out = str(tmp_path / "reports")
+    days = [dt.date(2024, 5, 1), dt.date(2024, 5, 2)]
+    first = spark.createDataFrame([(days[0], "a"), (days[1], "b")], "as_of date, v string")
+    write_days(first, out, "report", days)
+    second = spark.createDataFrame([(days[1], "c")], "as_of date, v string")
+    write_days(second, out, "report", days)
+    got = sorted((r.as_of, r.v) for r in spark.read.parquet(os.path.join(out, "kind=report")).collect())
+    assert got == [(days[1], "c")]
