@@ -10,6 +10,14 @@ Settings that matter at scale:
   sort-merge join, so nothing unbounded is sent to every executor;
 * the RocksDB state store keeps streaming state (payloads already loaded,
   per-key aggregates) off the JVM heap.
+
+Sizing: the largest shuffled frames are per-rule daily aggregates, about
+rules x days rows of ~60 bytes, so ``spark.sql.shuffle.partitions`` of
+rules x days / 2,000,000 keeps partitions near 128 MB; adaptive execution
+coalesces the smaller shuffles of a single report day.  File scans use
+``spark.sql.files.maxPartitionBytes`` (128 MB by default) and read only the
+day range a report needs when the results are stored in time order or
+partitioned by run day.
 """
 
 from __future__ import annotations
