@@ -97,6 +97,22 @@ def test_batch_load_appends_once(spark, sf001, tmp_path):
     assert diff_multisets(got, want) == []
 
 
+def test_batch_load_drops_redeliveries_from_later_feeds(spark, sf001, tmp_path):
+    from vigil.plans.outputs import load_feed
+    from vigil.sources.tables import read_result_feed
+
+    feed_df = read_result_feed(spark, sf001)
+    bounds = feed_df.agg(F.min("received_at"), F.max("received_at")).first()
+    mid = bounds[0] + (bounds[1] - bounds[0]) / 2
+    results, bad = str(tmp_path / "rule_results"), str(tmp_path / "quarantine")
+    load_feed(spark, feed_df.where(F.col("received_at") < mid), results, bad)
+    load_feed(spark, feed_df.where(F.col("received_at") >= mid), results, bad)
+    cols = jobs.ingest_result_feed(spark, sf001).columns
+    want = [tuple(r) for r in jobs.ingest_result_feed(spark, sf001).collect()]
+    got = [tuple(r) for r in spark.read.parquet(results).select(*cols).collect()]
+    assert diff_multisets(got, want) == []
+
+
 def test_profiled_days_are_replaced_not_duplicated(spark, tmp_path):
     from vigil.plans.outputs import write_measurements
     from vigil.plans.profile import Rule, profile_rules

@@ -106,20 +106,24 @@ def write_measurements(measurements: DataFrame, path: str) -> None:
     )
 
 
-def load_feed(spark: SparkSession, feed: DataFrame, results_path: str, quarantine_path: str) -> tuple[int, int]:
+def load_feed(
+    spark: SparkSession, feed: DataFrame, results_path: str, quarantine_path: str, keys_path: str | None = None
+) -> tuple[int, int]:
     """Append the feed's valid rows to rule_results and its invalid messages to quarantine.
 
-    A rerun over the same feed adds nothing: loaded rows already present (all
-    six values equal, compared null-safely) and quarantined message ids already
-    present are skipped.  The existing tables are read only over the feed's
-    arrival window, so the check does not scan the whole history.  Returns the
-    numbers of rows appended.
+    Loaded payloads are remembered by the SHA-256 of their text in a keys
+    table (``<results_path>_payload_keys`` unless given), so a payload
+    redelivered in a later feed, or the same feed loaded again, adds nothing.
+    Quarantined message ids already present are skipped; that check reads the
+    quarantine only over the feed's arrival window.  The keys table, like the
+    stream's state, grows with the number of distinct payloads; the continuous
+    load is the path for large feeds.  Returns the numbers of rows appended.
     """
     from pyspark.sql import functions as F
 
     from vigil.operators import feed as fd
-    from vigil.sources.schemas import RULE_RESULTS
 
+    keys_path = keys_path or results_path.rstrip("/") + "_payload_keys"
     parsed = fd.parse_feed(feed).cache()
     window = parsed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     if window["lo"] is None:
@@ -127,24 +131,26 @@ def load_feed(spark: SparkSession, feed: DataFrame, results_path: str, quarantin
         return 0, 0
     lo, hi = F.lit(window["lo"]).cast("timestamp_ntz"), F.lit(window["hi"]).cast("timestamp_ntz")
 
-    def existing(path, schema, column):
-        if not path_exists(spark, path):
-            return None
-        return spark.read.schema(schema).parquet(path).where(F.col(column).between(lo, hi))
-
-    new_rows = fd.loaded_rows(parsed)
-    present = existing(results_path, RULE_RESULTS, "loaded_at")
-    if present is not None:
-        cond = [new_rows[c].eqNullSafe(present[c]) for c in new_rows.columns]
-        new_rows = new_rows.join(present, cond, "left_anti")
-    new_rows = new_rows.cache()
+    values = ["rule_id", "rule_run_dt", "col_tot_cnt", "col_invld_cnt", "col_invld_pct"]
+    candidates = (
+        parsed.where(F.col("reason").isNull())
+        .groupBy(F.sha2("payload", 256).alias("payload_key"))
+        .agg(F.min("received_at").alias("loaded_at"), *[F.any_value(c).alias(c) for c in values])
+    )
+    if path_exists(spark, keys_path):
+        known = spark.read.schema("payload_key string, loaded_at timestamp_ntz").parquet(keys_path).select("payload_key")
+        candidates = candidates.join(known, "payload_key", "left_anti")
+    new_rows = candidates.cache()
+
     bad = fd.quarantine(parsed)
-    seen = existing(quarantine_path, "msg_id bigint, runner string, received_at timestamp_ntz, payload string, reason string", "received_at")
-    if seen is not None:
-        bad = bad.join(seen.select("msg_id"), "msg_id", "left_anti")
+    if path_exists(spark, quarantine_path):
+        seen = spark.read.schema("msg_id bigint, received_at timestamp_ntz").parquet(quarantine_path)
+        bad = bad.join(seen.where(F.col("received_at").between(lo, hi)).select("msg_id"), "msg_id", "left_anti")
     bad = bad.cache()
     counts = (new_rows.count(), bad.count())
-    new_rows.write.mode("append").parquet(results_path)
+    # Rows first, keys after: a stop in between reloads at most this run's rows on retry.
+    new_rows.select(*values, "loaded_at").write.mode("append").parquet(results_path)
+    new_rows.select("payload_key", "loaded_at").write.mode("append").parquet(keys_path)
     bad.write.mode("append").parquet(quarantine_path)
     for df in (new_rows, bad, parsed):
         df.unpersist()
