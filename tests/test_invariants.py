@@ -75,3 +75,12 @@ def test_reads_are_checked_against_the_schema(spark):
     wrong = ok.withColumn("col_tot_cnt", F.lit("12"))
     with pytest.raises(SchemaMismatch):
         conform(wrong, RULE_RESULTS)
+
+
+def test_catalog_sources_read_like_folders(spark, sf001):
+    # Global temporary views stand in for catalog tables; nothing is written.
+    for name in ("rule_results", "rule_metadata", "data_owners"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    from_catalog = jobs.rate_report(spark, "catalog:global_temp")
+    from_folder = jobs.rate_report(spark, sf001)
+    assert diff_multisets(_rows(from_catalog), _rows(from_folder)) == []
