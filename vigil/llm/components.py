@@ -1,0 +1,48 @@
+"""Connected components of a link table, by alternating star operations.
+
+A large star points every larger neighbour of a node at the smallest node it
+knows; a small star does the same for the smaller neighbours.  Alternating
+them turns every component into one star around its smallest id in a
+logarithmic number of steps, with a link table that never grows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vigil.streaming.scratch import ensure_checkpoint_dir
+
+
+def _star(links: DataFrame, large: bool) -> DataFrame:
+    """One step over links (a, b) with a > b."""
+    turned = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    sides = links.unionByName(turned) if large else links
+    lowest = sides.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    moved = sides.join(lowest, "a")
+    if large:
+        pairs = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        own = lowest.select("a", F.col("low").alias("b"))
+        pairs = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(own)
+    return pairs.where("a > b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of links (a, b); component is its smallest id.
+
+    Nulls and self-links are ignored; repeated links and either direction are
+    fine; no links give no rows.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = links.where("a > b").distinct().checkpoint()
+    mark = None
+    while True:
+        links = _star(_star(links, large=True), large=False).checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == mark:
+            break
+        mark = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
