@@ -50,6 +50,22 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each of the ascending, disjoint runs ``data[start:end]``."""
+    hashes, done = [np.zeros(0, np.uint64)], 0
+    while done < len(starts):
+        a = int(starts[done])
+        stop = max(done + 1, int(np.searchsorted(ends, a + PIECE_BYTES, "right")))
+        b = int(ends[stop - 1])
+        first, last = starts[done:stop] - a, ends[done:stop] - a
+        power, inverse = _base_powers(max(b - a, PIECE_BYTES) + 1)
+        sums = np.zeros(b - a + 1, np.uint64)
+        np.cumsum((data[a:b].astype(np.uint64) + np.uint64(1)) * power[: b - a], out=sums[1:])
+        hashes.append(mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64)))
+        done = stop
+    return np.concatenate(hashes)
+
+
 def pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE_BYTES that cut no word of any text in two."""
     start = 0
@@ -82,10 +98,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         first[borders] = word[borders]
         last[borders - 1] = word[borders - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        power, inverse = _base_powers(max(b - a, PIECE_BYTES) + 1)
-        sums = np.zeros(b - a + 1, np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[: b - a], out=sums[1:])
-        hashes.append(mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)))
+        hashes.append(run_hashes(part, starts, ends))
         counts += np.searchsorted(starts + a, offsets)
     return np.concatenate(hashes), counts
 
@@ -99,3 +112,18 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         runs = mix(runs * np.uint64(31) + words[i : len(words) - size + 1 + i])
     return np.unique(runs)
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts take about ``size`` bytes; one long text stays whole."""
+    for batch in batches:
+        if not batch.num_rows:
+            yield batch
+            continue
+        ends = utf8(batch.column(column))[1][1:]
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end
