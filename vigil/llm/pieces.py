@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from vigil.llm.columns import extended
 from vigil.llm.unit_cache import UnitCache
 from vigil.llm.words import portions, utf8
 
@@ -203,7 +204,5 @@ def encode_pieces(docs: DataFrame, model_file: str, *, text_col: str = "text", d
             texts = [pa.array(encoder.decode(lists[0].to_pylist()) if batch.num_rows else [], pa.string())] if decoded else []
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists, *texts], ["row", *added])
 
-    schema = rows.select("row").schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
+    schema = extended(rows.select("row").schema, ", ".join(f"{name} {kind}" for name, kind in added.items()))
     return rows.mapInArrow(run, schema).select("row.*", *added)
