@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from vigil.llm.near_duplicates import near_duplicates
 from vigil.llm.ngram_model import score_texts
 from vigil.llm.pieces import encode_pieces
+from vigil.llm.quality import document_statistics, fit_quality, score_quality
 from vigil.llm.shards import shuffled_shards
 from vigil.llm.token_records import read_token_records, write_token_records
-from vigil.streaming.scratch import fresh_dir
+from vigil.llm.toxicity import fit_toxicity, score_toxicity
+from vigil.streaming.scratch import ensure_checkpoint_dir, fresh_dir
+
+#: Scores from which a document counts as toxic, and as good.
+TOXIC, GOOD = 0.7, 0.3
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -50,6 +55,24 @@ def document_language_scores(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity scores of all documents, learnt from the labels of two thirds of them."""
+    docs, held_out = table(spark, source, "documents").select("doc_id", "text"), fold(3) == 1
+    model = fit_toxicity(docs, table(spark, source, "labels").where(~held_out))
+    scored = score_toxicity(docs, model, score_col="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Quality scores of all documents, learnt from the labels of four fifths of them."""
+    ensure_checkpoint_dir(spark)
+    held_out = fold(5) == 0
+    described = document_statistics(table(spark, source, "documents")).checkpoint()
+    model = fit_quality(described, table(spark, source, "labels").where(~held_out))
+    scored = score_quality(described, model, score_col="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(table(spark, source, "documents"), shingle_words=2, percent=80)
