@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.contamination import find_benchmark_items
+from vigil.llm.metric_tree import top_inner_products
 from vigil.llm.near_duplicates import near_duplicates
 from vigil.llm.ngram_model import score_texts
 from vigil.llm.pieces import encode_pieces
@@ -73,6 +75,22 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def benchmark_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item: one row per pair."""
+    docs = table(spark, source, "documents").select("doc_id", "text")
+    found = find_benchmark_items(docs, table(spark, source, "benchmark"))
+    return found.select("doc_id", F.explode("benchmark_items").alias("item_id"))
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    value = lambda x: x.cast("double")
+    sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(value(x)) | (F.abs(value(x)) == float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(256 * value(x)))
+    rows = table(spark, source, "embeddings").where(F.col("embedding").isNotNull() & sound).select("vec_id", whole.alias("vector"))
+    return top_inner_products(rows, rows.where("vec_id % 50 = 0"), 5)
+
+
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(table(spark, source, "documents"), shingle_words=2, percent=80)
