@@ -6,9 +6,9 @@ filter holds a gram once for every level up to its own, so probing level 1, 2,
 has levels, and most grams occur once.  An unseen gram is taken for a seen one
 in about 1 of 300 cases; a count is never too low.
 
-The filter has a fixed size whatever the corpus, so it can be sent to every
-worker.  It is split into segments by the gram's hash.  Every segment admits
-its grams from the most frequent level down, as long as whole levels fit; what
+The filter has a size limit whatever the corpus, so it can be sent to every
+worker.  It is split into segments by the gram's hash.  A segment takes the
+room that its grams need, up to its limit; beyond it, it admits its grams from the most frequent level down, as long as whole levels fit; what
 does not fit is scored by the shorter history, as unseen grams are.
 
 Word counts are also kept exactly, for the plain unigram score.  The frequent
@@ -64,20 +64,25 @@ def pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 class LogFrequencyFilter:
     """Segments of bits that answer how often a gram occurred, roughly."""
 
-    def __init__(self, segments: np.ndarray):
-        self.segments, self.bits = segments, segments.shape[1] * 8
+    def __init__(self, segments: list[np.ndarray]):
+        self.data = np.concatenate(segments)
+        self.bits = np.array([len(s) * 8 for s in segments], np.uint64)
+        self.begins = (np.cumsum(self.bits) - self.bits) >> np.uint64(3)
 
     def _places(self, grams: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The bytes and bits that stand for a gram at a level."""
+        segment = (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.intp) if len(self.bits) > 1 else np.zeros(len(grams), np.intp)
+        bits, begins = self.bits[segment], self.begins[segment]
         one = mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
         two = mix(one) | np.uint64(1)
         for i in range(PROBES):
-            bit = (one + np.uint64(i) * two) % np.uint64(self.bits)
-            yield (bit >> np.uint64(3)).astype(np.intp), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
+            bit = (one + np.uint64(i) * two) % bits
+            yield (begins + (bit >> np.uint64(3))).astype(np.intp), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
 
-    def add(self, segment: int, grams: np.ndarray, levels: np.ndarray) -> None:
+    def add(self, grams: np.ndarray, levels: np.ndarray) -> None:
         for level in range(1, int(levels.max(initial=0)) + 1):
             for at, bit in self._places(grams[levels >= level], level):
-                np.bitwise_or.at(self.segments[segment], at, bit)
+                np.bitwise_or.at(self.data, at, bit)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The level of each gram, 0 if unseen."""
@@ -85,9 +90,8 @@ class LogFrequencyFilter:
         open_, level = np.arange(len(grams)), 1
         while len(open_):
             hit = np.ones(len(open_), bool)
-            rows = (grams[open_] >> np.uint64(64 - SEGMENT_BITS)).astype(np.intp)
             for at, bit in self._places(grams[open_], level):
-                hit &= (self.segments[rows, at] & bit) != 0
+                hit &= (self.data[at] & bit) != 0
             open_ = open_[hit]
             found[open_] = level
             level += 1
@@ -115,9 +119,8 @@ def _counts(texts: DataFrame, pairs_too: bool) -> DataFrame:
 
 
 def build_filter(texts: DataFrame, filter_bytes: int) -> LogFrequencyFilter:
-    """The filter over all words, pairs and text starts of a one-column table of texts."""
-    size = filter_bytes >> SEGMENT_BITS
-    entries = size * 8 // BITS_PER_ENTRY
+    """The filter over all words, pairs and text starts of a one-column table, about ``filter_bytes`` at most."""
+    entries = (filter_bytes >> SEGMENT_BITS) * 8 // BITS_PER_ENTRY
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -139,14 +142,14 @@ def build_filter(texts: DataFrame, filter_bytes: int) -> LogFrequencyFilter:
         for segment, (grams, levels) in held.items():
             some, theirs = np.concatenate(grams), np.concatenate(levels)
             fits = admitted(theirs, entries)
-            part = LogFrequencyFilter(np.zeros((1, size), np.uint8))
-            part.add(0, some[fits], theirs[fits])
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([part.segments.tobytes()], pa.binary())], ["segment", "bits"])
+            part = LogFrequencyFilter([np.zeros(int(theirs[fits].sum()) * BITS_PER_ENTRY // 8 + 8, np.uint8)])
+            part.add(some[fits], theirs[fits])
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([part.data.tobytes()], pa.binary())], ["segment", "bits"])
 
     segment = F.shiftrightunsigned("gram", 64 - SEGMENT_BITS)
     counts = _counts(texts, pairs_too=True).withColumn("segment", segment).repartition("segment")
     totals = counts.groupBy("segment", "gram").agg(F.sum("n").alias("n")).select("gram", "n")
-    segments = np.zeros((1 << SEGMENT_BITS, size), np.uint8)
+    segments = [np.zeros(8, np.uint8)] * (1 << SEGMENT_BITS)
     for row in totals.mapInArrow(fill, "segment int, bits binary").toLocalIterator():
         segments[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return LogFrequencyFilter(segments)
