@@ -26,14 +26,14 @@ from vigil.functions.columns import strip_ws
 REASONS = ["not_json", "bad_rule_id", "bad_run_time", "bad_count", "bad_percent"]
 
 _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_COUNT_TEXT = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
+_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_COUNT_TEXT = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\z"
 
 # Accepted run-time layouts as (pattern, year, month, day, hour, minute, second group).
 _TIME_LAYOUTS = [
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", 1, 2, 3, 4, 5, 6),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$", 1, 2, 3, 4, 5, 6),
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", 3, 1, 2, 4, 5, None),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z", 1, 2, 3, 4, 5, 6),
+    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z", 1, 2, 3, 4, 5, 6),
+    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z", 3, 1, 2, 4, 5, None),
 ]
 
 
@@ -69,14 +69,18 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     """Adds the parsed measurement columns and ``reason`` (null when valid)."""
     raw = F.col("payload")
     v = F.try_parse_json(raw)
-    looks_like_object = strip_ws(raw).startswith("{") & strip_ws(raw).endswith("}")
+    # The parser ignores text after the first value; inside brackets and braces such text is an error.
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"payload":'), raw, F.lit("}")))
+    alone = listed.isNotNull() & held.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    looks_like_object = strip_ws(raw).startswith("{") & strip_ws(raw).endswith("}") & alone
     parsed = feed.withColumns({"_v": v, "_obj": F.coalesce(looks_like_object & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))})
     v = F.col("_v")
 
     rid_kind, rid_text, rid_present = _field(v, "rule_id")
     rule_id = F.coalesce(
         F.when(rid_kind.isin(*_INT_TYPES), rid_text.try_cast("bigint")),
-        F.when((rid_kind == "STRING") & rid_text.rlike(r"^-?[0-9]+$"), rid_text.try_cast("bigint")),
+        F.when((rid_kind == "STRING") & rid_text.rlike(r"^-?[0-9]+\z"), rid_text.try_cast("bigint")),
     )
 
     t_kind, t_text, t_present = _field(v, "rule_run_dt")

@@ -1,11 +1,9 @@
 """Connected components of the owner graph.
 
 Nodes are owner addresses and table names; every owner row links its
-addresses to each other and to its table.  Components are found with
-min-label propagation plus pointer jumping: each round every node takes the
-smallest label among itself and its neighbours, then the label of that
-label.  Rounds run until no label changes; each round's labels are
-checkpointed so the plan does not grow with the number of rounds.
+addresses to each other and to its table.  A group is a connected component
+(:mod:`vigil.operators.components`), so long chains of rows settle in a
+logarithmic number of steps.
 """
 
 from __future__ import annotations
@@ -13,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.components import components
 from vigil.operators.routing import owner_thresholds
-from vigil.streaming.scratch import ensure_checkpoint_dir
 
 # Address nodes sort before table nodes, so a component's smallest label is
 # its smallest address whenever it has one.
@@ -37,30 +35,11 @@ def owner_edges(owners: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("nl")
-        )
-        hooked = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = (
-            hooked.alias("h")
-            .join(hooked.alias("j"), F.col("h.label") == F.col("j.node"), "left")
-            .select(F.col("h.node").alias("node"), F.least("h.label", F.coalesce("j.label", "h.label")).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"owner graph labels did not settle within {max_rounds} rounds")
+    nodes = edges.select(F.col("src").alias("node")).distinct()
+    found = components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label")).checkpoint()
 
 
 def owner_groups(owners: DataFrame) -> DataFrame:
@@ -74,8 +53,8 @@ def owner_groups(owners: DataFrame) -> DataFrame:
         labels.where(F.col("node").startswith(_ADDRESS))
         .join(sizes, "label")
         .select(
-            F.substring("node", 2, 1 << 30).alias("address"),
-            F.substring("label", 2, 1 << 30).alias("group_id"),
+            F.expr("substring(node, 2)").alias("address"),
+            F.expr("substring(label, 2)").alias("group_id"),
             "group_size",
             "tables",
         )

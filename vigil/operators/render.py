@@ -27,7 +27,7 @@ class Links:
 
 def cell_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        text = F.format_string("%.2f", col)
+        text = F.when(col.isNotNull(), F.format_string("%.2f", col))
     elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(dtype, T.DateType):

@@ -58,7 +58,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
         if src == want:
             cols.append(col)
         elif isinstance(want, T.TimestampNTZType) and isinstance(src, T.TimestampType):
-            cols.append(F.convert_timezone(F.lit("UTC"), col).cast(want).alias(field.name))
+            cols.append(F.convert_timezone(None, F.lit("UTC"), col).cast(want).alias(field.name))
         elif isinstance(src, _SAFE_WIDENING.get(type(want), ())):
             cols.append(col.cast(want).alias(field.name))
         else:
