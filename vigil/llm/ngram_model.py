@@ -42,9 +42,10 @@ def _scale() -> np.ndarray:
     return np.array(steps, np.int64)
 
 
-#: The smallest count of each level, and the count that a level stands for.
 LEVELS = _scale()
-MEANT = np.append(0.0, (LEVELS[:-1] + LEVELS[1:] - 1) / 2)
+#: For each level from 0: its smallest and largest count, and the count that it stands for.
+LOW, HIGH = np.append(0, LEVELS[:-1]), np.append(0, LEVELS[1:] - 1)
+MEANT = (LOW + HIGH) / 2
 
 
 def chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +164,10 @@ def score_texts(
 
     Tokens are a text's words and one end.  ``score`` mixes the chance of a
     token after the one before it (``pair_weight``) with its chance anywhere;
-    both come from the filter.  ``base_score`` is the exact unigram score with
+    both come from the filter.
+    The chances of all words anywhere add up to one; those after a given word
+    add up to one at most, as pairs count with the least and the word before
+    with the most that their levels allow.  ``base_score`` is the exact unigram score with
     0.5 added to every count.  Also returned: ``n_tokens``, ``n_known`` (tokens
     that occur in training) and ``train_tokens``.
 
@@ -177,6 +181,10 @@ def score_texts(
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     tokens_seen, space = totals["n"], totals["n"] + 0.5 * (totals["words"] + 1)
 
+    steps = F.array(*[F.lit(int(n)) for n in LEVELS[:-1]])
+    by_level = vocabulary.groupBy("n").agg(F.count("*").alias("words")).groupBy(F.size(F.filter(steps, lambda x: x <= F.col("n"))).alias("level"))
+    rough_space = sum(MEANT[r["level"]] * r["words"] for r in by_level.agg(F.sum("words").alias("words")).collect()) + 0.5 * (totals["words"] + 1)
+
     # The lowest count at which the words that reach it are few enough to send.
     level = F.floor(F.log2("n"))
     sizes = {r["level"]: r["count"] for r in vocabulary.groupBy(level.alias("level")).count().collect()}
@@ -191,19 +199,19 @@ def score_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, frequent, often = model.value
-        starts = MEANT[counts.levels(np.array([START]))[0]]
+        starts = HIGH[counts.levels(np.array([START]))[0]]
         for batch in portions(batches, 1):
             if not batch.num_rows:
                 continue
             tokens, before, bounds = chains(batch.column(1))
             first = bounds[:-1]
             different, which = np.unique(tokens, return_inverse=True)
-            seen = MEANT[counts.levels(different)][which]
-            history = np.append(starts, seen[:-1])
+            levels = counts.levels(different)[which]
+            history = np.append(starts, HIGH[levels[:-1]])
             history[first] = starts
             grams, pair = np.unique(pairs(before, tokens), return_inverse=True)
-            together = np.minimum(MEANT[counts.levels(grams)][pair], history)
-            alone = (seen + 0.5) / space
+            together = np.minimum(LOW[counts.levels(grams)][pair], history)
+            alone = (MEANT[levels] + 0.5) / rough_space
             weight = np.where(history > 0, pair_weight, 0)
             chance = (1 - weight) * alone + weight * together / np.maximum(history, 1)
 
