@@ -166,13 +166,14 @@ def test_top_inner_products_against_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
-def test_token_records_round_trip(spark, docs):
+@pytest.mark.parametrize("special_tokens", [False, True])
+def test_token_records_round_trip(spark, docs, special_tokens):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
-    manifest = write_token_records(docs, fresh_dir(spark, "records"), file, end_id=2)
+    tokenizer.encode_special_tokens = not special_tokens
+    manifest = write_token_records(docs, fresh_dir(spark, "records"), file, end_id=2, special_tokens=special_tokens)
     start = 0
     for r in read_token_records(manifest).orderBy("doc_id").collect():
         ids = tokenizer.encode(texts()[r["doc_id"]] or "", add_special_tokens=False).ids + [2]

@@ -107,7 +107,7 @@ def _id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def document_token_records(spark: SparkSession, source: str) -> DataFrame:
     """All documents written as token id records, and what the files hold when read back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    manifest = write_token_records(table(spark, source, "documents"), fresh_dir(spark, "token-records"), tokenizer, end_id=2)
+    manifest = write_token_records(table(spark, source, "documents"), fresh_dir(spark, "token-records"), tokenizer, end_id=2, special_tokens=True)
     return read_token_records(manifest).mapInArrow(_id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -41,7 +41,7 @@ from vigil.streaming.scratch import ensure_checkpoint_dir
 HEAD = 12
 MANIFEST = "path string, width int, first_id long, records long, tokens long"
 
-_encoders: dict[str, UnitCache] = {}
+_encoders: dict[tuple[str, bool], UnitCache] = {}
 
 
 def mask(crc: int) -> int:
@@ -84,26 +84,29 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return at[(one > 32) & (one != 127) & ~wide]
 
 
-def _encoder(tokenizer_file: str) -> UnitCache:
-    if tokenizer_file not in _encoders:
+def _encoder(tokenizer_file: str, special_tokens: bool) -> UnitCache:
+    key = tokenizer_file, special_tokens
+    if key not in _encoders:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-        _encoders[tokenizer_file] = UnitCache(
+        tokenizer.encode_special_tokens = not special_tokens
+        _encoders[key] = UnitCache(
             lambda units: (e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False))
         )
-    return _encoders[tokenizer_file]
+    return _encoders[key]
 
 
 def write_token_records(
-    docs: DataFrame, folder: str, tokenizer_file: str, *, end_id: int, vocabulary: int = 1 << 16, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, folder: str, tokenizer_file: str, *, end_id: int, vocabulary: int = 1 << 16, special_tokens: bool = False,
+    id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Encode every text, add ``end_id`` and write the ids under ``folder``; returns the manifest.
 
     The tokenizer must be a byte-level one, whose tokens start at blanks and
-    never reach over one from before it.  A null or empty text is a record
+    never reach over one from before it.  A special token's name inside a text
+    is ordinary text, or that token if ``special_tokens`` is set.  A null or empty text is a record
     with the end id alone.  Repeated ids give a record each.  Rows with a null
     id are left out, as a record cannot name them.  No rows give an empty
     manifest.
@@ -112,7 +115,7 @@ def write_token_records(
     width = 2 if vocabulary <= 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file, special_tokens)
         store, root = open_store(folder)
         name = f"{root}/{uuid.uuid4().hex}"
         offsets, at, tokens, first, out = [], 0, 0, None, None
