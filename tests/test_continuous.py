@@ -36,7 +36,9 @@ def test_upserts_survive_restart_and_late_rows(spark, sf001, tmp_path):
     want_volume = jobs.table_daily_volume(spark, sf001)
     assert diff_multisets([tuple(r) for r in volume.collect()], [tuple(r) for r in want_volume.collect()]) == []
     merged = spark.read.parquet(os.path.join(work["agg"], "table", "_merged"))
-    assert merged.count() >= 2
+    ranges = [(r["loaded_from"], r["loaded_to"]) for r in merged.orderBy("batch_id").collect() if r["loaded_from"]]
+    halves = [results.where(F.col("rule_id").isNotNull() & F.col("rule_run_dt").isNotNull() & half) for half in (F.col("loaded_at") < mid, F.col("loaded_at") >= mid)]
+    assert ranges == [tuple(h.agg(F.min("loaded_at"), F.max("loaded_at")).first()) for h in halves]
 
 
 def test_spike_alerts_do_not_depend_on_batch_boundaries(spark, sf001, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_multisets
@@ -113,17 +114,36 @@ def test_batch_load_drops_redeliveries_from_later_feeds(spark, sf001, tmp_path):
     assert diff_multisets(got, want) == []
 
 
-def test_profiled_days_are_replaced_not_duplicated(spark, tmp_path):
-    from vigil.plans.outputs import write_measurements
+def test_writers_share_a_day_and_retries_replace_themselves(spark, tmp_path):
+    from vigil.plans.outputs import load_feed, write_measurements
     from vigil.plans.profile import Rule, profile_rules
+    from vigil.sources.tables import read_rule_results
+    from vigil.streaming.ingest import start_feed_ingest
 
     # A made-up monitored table: two days of rows with a nullable amount.
     rows = [(dt.date(2024, 1, 1), 5.0), (dt.date(2024, 1, 1), None), (dt.date(2024, 1, 2), -1.0)]
     table = spark.createDataFrame(rows, "d date, amount double")
-    rules = [Rule(1, "t", F.col("amount") < 0), Rule(2, "t", F.col("amount").isNull())]
-    out = str(tmp_path / "rule_results")
-    m = profile_rules(table, F.col("d"), rules, dt.date(2024, 1, 3))
-    write_measurements(m, out)
-    write_measurements(m, out)
-    got = sorted((r.rule_id, r.run_day, r.col_tot_cnt, r.col_invld_cnt) for r in spark.read.parquet(out).collect())
-    assert got == [(1, dt.date(2024, 1, 1), 2, 0), (1, dt.date(2024, 1, 2), 1, 1), (2, dt.date(2024, 1, 1), 2, 1), (2, dt.date(2024, 1, 2), 1, 0)]
+    out = str(tmp_path / "rule_results.parquet")
+    for rule in (Rule(1, "t", F.col("amount") < 0), Rule(2, "t", F.col("amount").isNull()), Rule(1, "t", F.col("amount") < 0)):
+        write_measurements(profile_rules(table, F.col("d"), [rule], dt.date(2024, 1, 3)), out, f"rule-{rule.rule_id}")
+
+    def feed(rule_id):  # a runner message, made up for this test
+        payload = f'{{"rule_id":{rule_id},"rule_run_dt":"2024-01-01 06:00:00","col_tot_cnt":2,"col_invld_cnt":1,"col_invld_pct":50.0}}'
+        return spark.createDataFrame([(rule_id, "r", dt.datetime(2024, 1, 1, 7), payload)], "msg_id long, runner string, received_at timestamp_ntz, payload string")
+
+    assert load_feed(spark, feed(3), out, str(tmp_path / "bad"))[0] == 1
+    assert load_feed(spark, feed(3), out, str(tmp_path / "bad"))[0] == 0
+    feed(4).write.parquet(str(tmp_path / "feed"))
+    for query in start_feed_ingest(spark, str(tmp_path / "feed"), out, str(tmp_path / "bad_stream"), str(tmp_path / "cp")):
+        query.awaitTermination()
+    got = sorted((r.rule_id, r.rule_run_dt.day, r.col_tot_cnt, r.col_invld_cnt) for r in read_rule_results(spark, str(tmp_path)).collect())
+    assert got == [(1, 1, 2, 0), (1, 2, 1, 1), (2, 1, 2, 1), (2, 2, 1, 0), (3, 1, 2, 1), (4, 1, 2, 1)]
+
+
+def test_files_outside_loads_are_refused(spark, tmp_path):
+    from vigil.sources.results import write_results
+
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "rule_id long, rule_run_dt timestamp_ntz")
+    rows.write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="outside"):
+        write_results(rows, str(tmp_path / "plain"), "a")

@@ -175,3 +175,8 @@ def test_history_equals_single_days(spark):
     vhist = monitor.volume_report(t, min(days), max(days))
     for d in days:
         assert rows(monitor.volume_report(t, d), *VOL) == rows(vhist.where(vhist.as_of == d), *VOL)
+
+
+def test_digest_table_prints_run_dates_without_time(spark):
+    text = monitor.digest_messages(golden.tables(spark), golden.AS_OF).first()["body_html"]
+    assert "<td>2024-05-14</td>" in text and "06:00" not in text

@@ -60,6 +60,17 @@ def test_daily_run_and_resumable_backfill(spark, tmp_path):
     hist = spark.read.parquet(os.path.join(str(tmp_path / "hist"), "kind=rate_report"))
     assert hist.where(F.col("as_of") == golden.AS_OF).count() == 4
 
+    # Late results reach a day that was already written when it is rerun.
+    messages = str(tmp_path / "messages")
+    read = lambda: spark.read.parquet(os.path.join(messages, "kind=digest")).where(F.col("as_of") == golden.AS_OF)
+    assert outputs.backfill(spark, src, messages, "digest", golden.AS_OF, golden.AS_OF, env="TEST") == [golden.AS_OF]
+    before = read().agg(F.sum("row_count")).first()[0]
+    assert {r.subject[:7] for r in read().collect()} == {"<TEST> "}
+    t.results.write.mode("append").parquet(os.path.join(src, "rule_results.parquet"))
+    assert outputs.backfill(spark, src, messages, "digest", golden.AS_OF, golden.AS_OF) == []
+    outputs.backfill(spark, src, messages, "digest", golden.AS_OF, golden.AS_OF, rerun=True)
+    assert read().agg(F.sum("row_count")).first()[0] == 2 * before
+
 
 def test_range_rerun_replaces_stale_days(spark, tmp_path):
     out = str(tmp_path / "reports")

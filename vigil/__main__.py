@@ -25,10 +25,6 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--source", required=True)
     d.add_argument("--outbox", required=True)
     d.add_argument("--as-of", required=True)
-    d.add_argument("--env", default="DEV")
-    d.add_argument("--dashboard", default=Links().dashboard_url)
-    d.add_argument("--contact", default=Links().contact)
-    d.add_argument("--threshold", type=float, default=50)
     b = sub.add_parser("backfill")
     b.add_argument("--source", required=True)
     b.add_argument("--output", required=True)
@@ -36,6 +32,12 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--first", required=True)
     b.add_argument("--last", required=True)
     b.add_argument("--chunk-days", type=int, default=31)
+    b.add_argument("--rerun", action="store_true", help="replace days that are already complete")
+    for command in (d, b):
+        command.add_argument("--env", default="DEV")
+        command.add_argument("--dashboard", default=Links().dashboard_url)
+        command.add_argument("--contact", default=Links().contact)
+        command.add_argument("--threshold", type=float, default=50)
     i = sub.add_parser("ingest")
     i.add_argument("--feed", required=True, help="folder of feed files, or one feed file")
     i.add_argument("--results", required=True)
@@ -56,7 +58,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         from vigil.plans.outputs import backfill
 
-        backfill(spark, args.source, args.output, args.kind, args.first, args.last, args.chunk_days)
+        links = Links(args.dashboard, args.contact)
+        backfill(
+            spark, args.source, args.output, args.kind, args.first, args.last, args.chunk_days,
+            env=args.env, links=links, threshold=args.threshold, rerun=args.rerun,
+        )
     elif args.command == "ingest":
         from vigil.streaming.ingest import start_feed_ingest
 

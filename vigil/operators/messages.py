@@ -56,7 +56,8 @@ def digest_messages(ranked: DataFrame, owners: DataFrame, env: str = "DEV", link
     domain, so only upper-case owner rows match; with none the message is still
     made, with an empty recipient list.
     """
-    rows = html_rows(ranked, ["as_of", "domain"], DIGEST_TABLE, "position")
+    dated = ranked.withColumn("rule_run_dt", F.to_date("rule_run_dt"))
+    rows = html_rows(dated, ["as_of", "domain"], DIGEST_TABLE, "position")
     routed = routing.route_by_domain(rows, owners, keep_unowned=True)
     text = F.concat(
         F.lit("The quality checks of "),

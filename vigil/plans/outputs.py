@@ -13,14 +13,19 @@ restart after a stop redoes only the days that are missing or were cut off.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vigil.functions.columns import run_day
 from vigil.functions.periods import date_range, to_date
-from vigil.plans import monitor
+from vigil.operators import feed as fd
 from vigil.operators.render import Links
+from vigil.plans import monitor
 from vigil.sources.outbox import done_days, mark_done, path_exists, write_days, write_outbox
+from vigil.sources.results import write_results
 from vigil.sources.tables import Tables
 
 KINDS = ("digest", "rate_spike", "volume_spike")
@@ -47,14 +52,17 @@ def run_daily(
 
 Builder = Callable[[Tables, dt.date, dt.date], DataFrame]
 
-BUILDERS: dict[str, Builder] = {
-    "digest": lambda t, a, b: monitor.digest_messages(t, a, b),
-    "rate_spike": lambda t, a, b: monitor.rate_messages(t, a, b),
-    "volume_spike": lambda t, a, b: monitor.volume_messages(t, a, b),
-    "rate_report": lambda t, a, b: monitor.rate_report(t, a, b),
-    "rate_spikes": lambda t, a, b: monitor.rate_spikes(t, a, b),
-    "volume_report": lambda t, a, b: monitor.volume_report(t, a, b),
-}
+
+def builders(env: str = "DEV", links: Links = Links(), threshold: float = 50) -> dict[str, Builder]:
+    """What a backfill can write, by kind."""
+    return {
+        "digest": lambda t, a, b: monitor.digest_messages(t, a, b, env, links),
+        "rate_spike": lambda t, a, b: monitor.rate_messages(t, a, b, env, links, threshold),
+        "volume_spike": lambda t, a, b: monitor.volume_messages(t, a, b, env, links),
+        "rate_report": monitor.rate_report,
+        "rate_spikes": lambda t, a, b: monitor.rate_spikes(t, a, b, threshold),
+        "volume_report": monitor.volume_report,
+    }
 
 
 def _chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
@@ -77,70 +85,63 @@ def backfill(
     last,
     chunk_days: int = 31,
     builder: Builder | None = None,
+    env: str = "DEV",
+    links: Links = Links(),
+    threshold: float = 50,
+    rerun: bool = False,
 ) -> list[dt.date]:
-    """Write ``kind`` for every day in [first, last] not yet recorded; returns the days written."""
-    build = builder or BUILDERS[kind]
+    """Write ``kind`` for every day in [first, last]; returns the days written.
+
+    Days recorded as complete are skipped, unless ``rerun`` asks to replace
+    them, for example after late results.
+    """
+    build = builder or builders(env, links, threshold)[kind]
     t = Tables(spark, source)
-    todo = [d for d in date_range(first, last) if d not in done_days(spark, output, kind)]
+    done = set() if rerun else done_days(spark, output, kind)
+    todo = [d for d in date_range(first, last) if d not in done]
     for chunk in _chunks(todo, chunk_days):
         write_days(build(t, chunk[0], chunk[-1]), output, kind, chunk)
         mark_done(spark, output, kind, chunk)
     return todo
 
 
-def write_measurements(measurements: DataFrame, path: str) -> None:
-    """Store profiled measurements in rule_results, one partition per run day.
+def write_measurements(measurements: DataFrame, path: str, load_id: str) -> None:
+    """Store profiled measurements in rule_results as the load ``load_id``.
 
-    Dynamic partition overwrite replaces exactly the days being written, so
-    profiling a day again does not add its rows twice.
+    Name the load after the set of rules: profiling the same rules again then
+    replaces their rows and leaves those of all other rules alone.
     """
-    from pyspark.sql import functions as F
-
-    (
-        measurements.withColumn("run_day", F.to_date("rule_run_dt"))
-        .withColumn("loaded_at", F.col("rule_run_dt"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_day")
-        .parquet(path)
-    )
+    write_results(measurements.withColumn("loaded_at", F.col("rule_run_dt")), path, load_id)
 
 
-def load_feed(
-    spark: SparkSession, feed: DataFrame, results_path: str, quarantine_path: str, keys_path: str | None = None
-) -> tuple[int, int]:
+def load_feed(spark: SparkSession, feed: DataFrame, results_path: str, quarantine_path: str) -> tuple[int, int]:
     """Append the feed's valid rows to rule_results and its invalid messages to quarantine.
 
-    Loaded payloads are remembered by the SHA-256 of their text in a keys
-    table (``<results_path>_payload_keys`` unless given), so a payload
-    redelivered in a later feed, or the same feed loaded again, adds nothing.
-    Quarantined message ids already present are skipped; that check reads the
-    quarantine only over the feed's arrival window.  The keys table, like the
-    stream's state, grows with the number of distinct payloads; the continuous
-    load is the path for large feeds.  Returns the numbers of rows appended.
+    Each row keeps the SHA-256 of its payload, so a payload redelivered in a
+    later feed, or the same feed loaded again, adds nothing; row and key are
+    one write, so neither can be there without the other.  The keys are read
+    only over the run days of the feed.  Quarantined message ids already
+    present are skipped; that check reads the quarantine only over the feed's
+    arrival window.  Returns the numbers of rows appended.
     """
-    from pyspark.sql import functions as F
-
-    from vigil.operators import feed as fd
-
-    keys_path = keys_path or results_path.rstrip("/") + "_payload_keys"
     parsed = fd.parse_feed(feed).cache()
-    window = parsed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    if window["lo"] is None:
+    window = parsed.agg(F.min("received_at"), F.max("received_at"), F.min(run_day()), F.max(run_day())).first()
+    if window[0] is None:
         parsed.unpersist()
         return 0, 0
-    lo, hi = F.lit(window["lo"]).cast("timestamp_ntz"), F.lit(window["hi"]).cast("timestamp_ntz")
+    lo, hi = (F.lit(x).cast("timestamp_ntz") for x in window[:2])
 
     values = ["rule_id", "rule_run_dt", "col_tot_cnt", "col_invld_cnt", "col_invld_pct"]
-    candidates = (
+    new_rows = (
         parsed.where(F.col("reason").isNull())
         .groupBy(F.sha2("payload", 256).alias("payload_key"))
         .agg(F.min("received_at").alias("loaded_at"), *[F.any_value(c).alias(c) for c in values])
     )
-    if path_exists(spark, keys_path):
-        known = spark.read.schema("payload_key string, loaded_at timestamp_ntz").parquet(keys_path).select("payload_key")
-        candidates = candidates.join(known, "payload_key", "left_anti")
-    new_rows = candidates.cache()
+    if path_exists(spark, results_path):
+        known = spark.read.schema("payload_key string, run_day date").parquet(results_path)
+        known = known.where(F.col("run_day").isNull() | F.col("run_day").between(F.lit(window[2]), F.lit(window[3])))
+        new_rows = new_rows.join(known.select("payload_key"), "payload_key", "left_anti")
+    new_rows = new_rows.cache()
 
     bad = fd.quarantine(parsed)
     if path_exists(spark, quarantine_path):
@@ -148,9 +149,8 @@ def load_feed(
         bad = bad.join(seen.where(F.col("received_at").between(lo, hi)).select("msg_id"), "msg_id", "left_anti")
     bad = bad.cache()
     counts = (new_rows.count(), bad.count())
-    # Rows first, keys after: a stop in between reloads at most this run's rows on retry.
-    new_rows.select(*values, "loaded_at").write.mode("append").parquet(results_path)
-    new_rows.select("payload_key", "loaded_at").write.mode("append").parquet(keys_path)
+    if counts[0]:
+        write_results(new_rows.select(*values, "loaded_at", "payload_key"), results_path, f"feed-{uuid.uuid4().hex}")
     bad.write.mode("append").parquet(quarantine_path)
     for df in (new_rows, bad, parsed):
         df.unpersist()

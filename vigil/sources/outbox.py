@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.periods import to_date
@@ -41,18 +41,19 @@ def write_days(df: DataFrame, path: str, kind: str, days: list[dt.date]) -> None
     only the partitions present in the data.  Days without rows are then
     written as empty partitions, so a rerun of a range leaves no stale day.
     """
-    rows = df.drop("kind") if "kind" in df.columns else df
+    written = Observation()
+    rows = (df.drop("kind") if "kind" in df.columns else df).observe(written, F.collect_set("as_of").alias("days"))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of")
         .parquet(os.path.join(path, f"kind={kind}"))
     )
-    present = {r["as_of"] for r in rows.select("as_of").distinct().collect()}
-    empty = rows.limit(0)
+    present = set(written.get["days"])
+    empty = df.sparkSession.createDataFrame([], df.drop("kind", "as_of").schema)
     for day in days:
         if day not in present:
-            empty.drop("as_of").write.mode("overwrite").parquet(partition_path(path, kind, day))
+            empty.write.mode("overwrite").parquet(partition_path(path, kind, day))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

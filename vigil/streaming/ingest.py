@@ -9,8 +9,8 @@ Two streaming queries read the feed in arrival order:
   emitted; it is new exactly when its first and latest batch times are equal,
   and only new payloads are written, stamped with their earliest arrival.  So
   a redelivery in a later batch is dropped and copies inside one batch load
-  once.  Each batch is written to ``batch_id=<n>`` in overwrite mode, so a
-  replayed batch rewrites the same files;
+  once.  Each batch is a load of its own, named after the checkpoint folder
+  and the batch number, so a replayed batch replaces itself;
 * invalid messages go, stateless, to the quarantine table with Spark's
   exactly-once file sink.
 
@@ -20,6 +20,7 @@ payloads and is meant for the RocksDB state store provider.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.feed import parse_feed, quarantine
 from vigil.sources.outbox import path_exists
+from vigil.sources.results import write_results
 from vigil.sources.schemas import RESULT_FEED, RULE_RESULTS
 
 _VALUES = ["rule_id", "rule_run_dt", "col_tot_cnt", "col_invld_cnt", "col_invld_pct"]
@@ -63,9 +65,11 @@ def start_feed_ingest(
         *[F.any_value(c).alias(c) for c in _VALUES],
     )
 
+    stream = hashlib.sha256(checkpoint_path.rstrip("/").encode()).hexdigest()[:12]
+
     def write_new(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*_VALUES, "loaded_at")
-        new.write.mode("overwrite").parquet(os.path.join(results_path, f"batch_id={batch_id}"))
+        write_results(new, results_path, f"stream-{stream}-{batch_id}")
 
     def trigger(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -85,7 +89,7 @@ def start_feed_ingest(
 
 
 def read_loaded(spark: SparkSession, results_path: str) -> DataFrame:
-    """The loaded rows of every batch (the per-batch folders are one table)."""
+    """The loaded rows of every batch."""
     if not path_exists(spark, results_path):
         return spark.createDataFrame([], RULE_RESULTS)
     return spark.read.schema(RULE_RESULTS).parquet(results_path).select(*[f.name for f in RULE_RESULTS.fields])

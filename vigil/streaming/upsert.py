@@ -44,14 +44,22 @@ def start_keyed_upsert(
 ):
     """Maintain ``groupBy(keys).agg(aggs)`` of the stream as an upsert log."""
     has_loaded_at = "loaded_at" in stream.columns
-    extra = [F.min("loaded_at").alias("_lo"), F.max("loaded_at").alias("_hi")] if has_loaded_at else []
+    extra = []
+    if has_loaded_at:
+        # State covers a key's whole life; ordering by batch time first leaves the latest batch's range.
+        stream = stream.withColumn("_batch", F.unix_micros(F.current_timestamp()))
+        extra = [
+            F.min(F.struct((-F.col("_batch")).alias("batch"), F.isnull("loaded_at").alias("unknown"), "loaded_at")).alias("_lo"),
+            F.max(F.struct("_batch", "loaded_at")).alias("_hi"),
+        ]
     aggregated = stream.groupBy(*keys).agg(*aggs, *extra)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("_lo", "_hi") if has_loaded_at else batch
-        rows.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
-        if has_loaded_at:
-            span = batch.agg(F.min("_lo").alias("loaded_from"), F.max("_hi").alias("loaded_to"))
+        folder = os.path.join(table_path, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(folder)
+        if has_loaded_at:  # read from the written rows, so that the batch is computed once
+            rows = batch.sparkSession.read.schema(batch.schema).parquet(folder)
+            span = rows.agg(F.min("_lo.loaded_at").alias("loaded_from"), F.max("_hi.loaded_at").alias("loaded_to"))
             span.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
                 os.path.join(table_path, "_merged", f"batch_id={batch_id}")
             )
