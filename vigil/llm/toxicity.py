@@ -87,10 +87,14 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarra
     odds = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if not fitted:
         return SubwordModel(np.zeros((BUCKETS, size)), np.zeros(size), odds)
-    every, parts = np.concatenate(buckets[:fitted]), np.concatenate(shares[:fitted]).astype(np.float64)
-    common = np.bincount(every, parts, BUCKETS) / fitted
-    damped = np.where(np.bincount(every, minlength=BUCKETS) >= least, np.maximum(common, 1e-12) ** -0.35, 0)
-    damped /= max(np.sqrt(((parts * damped[every]) ** 2).sum() / fitted), 1e-12)
+    # Text by text, as all texts' subwords in a row would take several times their memory.
+    common, texts = np.zeros(BUCKETS), np.zeros(BUCKETS, np.int64)
+    for some, share in zip(buckets[:fitted], shares[:fitted], strict=True):
+        common[some] += share / fitted
+        texts[some] += 1
+    damped = np.where(texts >= least, np.maximum(common, 1e-12) ** -0.35, 0)
+    length = sum(float(((share * damped[some]) ** 2).sum()) for some, share in zip(buckets[:fitted], shares[:fitted], strict=True))
+    damped /= max(np.sqrt(length / fitted), 1e-12)
 
     vectors, weights, bias = rng.normal(0, 0.01, (BUCKETS, size)), np.full(size, size**-0.5), odds
     for epoch in range(epochs):
@@ -135,8 +139,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_features, "buckets array<int>, counts array<int>, label int").toArrow()
     take = lambda name: [x.values.to_numpy() for x in rows[name]]
-    shares = [n.astype(np.float32) / max(n.sum(), 1) for n in take("counts")]
-    return train(take("buckets"), shares, rows["label"].to_numpy().astype(np.float32))
+    buckets, shares, found = take("buckets"), [n.astype(np.float32) / max(n.sum(), 1) for n in take("counts")], rows["label"].to_numpy().astype(np.float32)
+    rows = rows.drop_columns(["counts"])  # frees them before training
+    model = train(buckets, shares, found)
+    del rows, buckets
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, *, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
