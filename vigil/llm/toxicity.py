@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.columns import extended
 from vigil.llm.words import BLANK, LOWER, portions, utf8
+from vigil.streaming.scratch import ensure_checkpoint_dir
 
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5, 6)
@@ -122,10 +123,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some, a, b in zip(lists, begins, np.append(begins[1:], len(real)), strict=True):
                 some.append(buckets[a:b][real[a:b]])
         found = [np.unique(np.concatenate(some), return_counts=True) for some in lists]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32())), batch.column(1)],
-            ["buckets", "counts", "label"],
-        )
+        packed = lambda i: pa.array([pair[i].astype(np.int32).tobytes() for pair in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([packed(0), packed(1), batch.column(1)], ["buckets", "counts", "label"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text", sample: int = 4000) -> SubwordModel:
@@ -134,17 +133,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id
     Labels other than 0 and 1 and labels without a document are ignored.
     Without usable labels every text gets the same score.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     chosen = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_features, "buckets array<int>, counts array<int>, label int").toArrow()
-    take = lambda name: [x.values.to_numpy() for x in rows[name]]
-    buckets, shares, found = take("buckets"), [n.astype(np.float32) / max(n.sum(), 1) for n in take("counts")], rows["label"].to_numpy().astype(np.float32)
-    rows = rows.drop_columns(["counts"])  # frees them before training
-    model = train(buckets, shares, found)
-    del rows, buckets
-    pa.default_memory_pool().release_unused()
-    return model
+    rows = texts.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(_features, "buckets binary, counts binary, label int")
+    buckets, shares, found = [], [], []
+    for row in rows.checkpoint().toLocalIterator():  # one partition at a time, so that they never lie in memory twice
+        counts = np.frombuffer(row["counts"], np.int32)
+        buckets.append(np.frombuffer(row["buckets"], np.int32))
+        shares.append(counts.astype(np.float32) / max(counts.sum(), 1))
+        found.append(row["label"])
+    return train(buckets, shares, np.array(found, np.float32))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, *, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
