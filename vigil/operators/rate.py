@@ -211,6 +211,15 @@ def table_gate(report: DataFrame, threshold: float = 50) -> DataFrame:
     return report.where(any_beyond(DIFFS, threshold))
 
 
-def order_by_run_date(report: DataFrame) -> DataFrame:
-    """The rate report in a stable order for display: date, then the group keys."""
-    return report.orderBy(*[F.col(c).asc_nulls_last() for c in ("as_of", "run_date", *REPORT_KEYS) if c in report.columns])
+def threshold_trial(comparison: DataFrame, thresholds: list[float]) -> DataFrame:
+    """Alert days and findings each domain would have had under each threshold.
+
+    A report group is a finding under every threshold that its furthest run is
+    beyond, so the runs are reduced to that one number per group before the
+    thresholds multiply anything.
+    """
+    furthest = F.max(F.greatest(*[F.abs(F.col(c)) for c in DIFFS]))
+    groups = comparison.groupBy("as_of", *REPORT_KEYS).agg(furthest.alias("_furthest"))
+    passed = F.filter(F.array(*[F.lit(float(t)) for t in sorted(set(thresholds))]), lambda t: t < F.col("_furthest"))
+    per_day = groups.select("domain", "as_of", F.explode(passed).alias("threshold")).groupBy("domain", "threshold", "as_of").count()
+    return per_day.groupBy("domain", "threshold").agg(F.count(F.lit(1)).alias("alert_days"), F.sum("count").alias("findings"))

@@ -142,8 +142,3 @@ def volume_screen(raw: DataFrame, threshold: float = 1) -> DataFrame:
 def volume_spikes(baselines: DataFrame, threshold: float = 1) -> DataFrame:
     """The volume report screened before rounding by one fixed threshold."""
     return rounded_report(volume_screen(with_raw_diffs(baselines), threshold))
-
-
-def order_by_table(report: DataFrame) -> DataFrame:
-    """The volume report in table order for display."""
-    return report.orderBy(*[F.col(c).asc_nulls_last() for c in ("as_of", "table_name") if c in report.columns])

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import strip_ws
-from vigil.functions.periods import baseline_periods
-from vigil.operators import approx, checks, feed, graph, learned, routing, series
+from vigil.functions.periods import baseline_periods, to_date
+from vigil.operators import approx, checks, feed, graph, learned, ordering, routing, series
 from vigil.operators import digest as dg
 from vigil.operators import rate as rt
 from vigil.operators.runs import current_runs, history_between
 from vigil.operators.render import Links
-from vigil.plans import monitor
+from vigil.plans import monitor, outputs
 from vigil.sources.tables import Tables
+from vigil.streaming.scratch import fresh_dir
 
 DEFAULT_AS_OF = dt.date(2026, 6, 12)
 
@@ -238,6 +239,11 @@ def domain_daily_summary(spark: SparkSession, source: str) -> DataFrame:
     return series.domain_daily_summary(t.results, t.metadata)
 
 
+def quality_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return series.quality_scorecard(t.results, t.metadata)
+
+
 # Approximate aggregates
 
 
@@ -286,6 +292,40 @@ def volume_report_history(spark: SparkSession, source: str, first=dt.date(2025,
     return monitor.volume_report(Tables(spark, source), first, last)
 
 
+def ordered_rate_report(spark: SparkSession, source: str, first=dt.date(2025, 7, 1), last=DEFAULT_AS_OF) -> DataFrame:
+    """The rate reports of a date range as one numbered list."""
+    return ordering.order_by_run_date(rate_report_history(spark, source, first, last))
+
+
+def ordered_volume_report(spark: SparkSession, source: str, first=dt.date(2025, 4, 1), last=DEFAULT_AS_OF) -> DataFrame:
+    """The volume reports of a date range as one numbered list."""
+    return ordering.order_by_table(volume_report_history(spark, source, first, last))
+
+
+def rate_threshold_trial(
+    spark: SparkSession, source: str, first=dt.date(2025, 7, 1), last=DEFAULT_AS_OF, thresholds=(1, 10, 25, 50, 75)
+) -> DataFrame:
+    """How many rate alerts each domain would have had under other thresholds."""
+    return rt.threshold_trial(monitor.rate_comparison(Tables(spark, source), first, last), list(thresholds))
+
+
+def baseline_coverage(spark: SparkSession, source: str, first=dt.date(2025, 1, 2), last=DEFAULT_AS_OF) -> DataFrame:
+    """The periods each report compares with, and how many of their days have results."""
+    return series.baseline_coverage(Tables(spark, source).results, to_date(first), to_date(last))
+
+
+def digest_history_outbox(
+    spark: SparkSession, source: str, first=dt.date(2025, 1, 2), last=DEFAULT_AS_OF, env: str = "PROD", links: Links = Links(), outbox: str | None = None
+) -> DataFrame:
+    """Writes the digest messages of a date range to an outbox and reports what it then holds for each day.
+
+    Without an ``outbox`` a new one is made in the checkpoint folder.
+    """
+    outbox = outbox or fresh_dir(spark, "digest-history")
+    outputs.backfill(spark, source, outbox, "digest", first, last, chunk_days=183, env=env, links=links, rerun=True)
+    return outputs.outbox_by_day(spark, outbox, "digest", first, last)
+
+
 def spike_streaks(
     spark: SparkSession, source: str, first=dt.date(2026, 1, 1), last=DEFAULT_AS_OF, threshold: float = 50
 ) -> DataFrame:

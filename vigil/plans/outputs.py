@@ -105,6 +105,23 @@ def backfill(
     return todo
 
 
+def outbox_by_day(spark: SparkSession, outbox: str, kind: str, first, last) -> DataFrame:
+    """What an outbox holds of one kind: per day its messages, their findings and subjects, and how many reach nobody."""
+    stored = spark.read.schema("subject string, recipients array<string>, row_count bigint, as_of date").parquet(f"{outbox}/kind={kind}")
+    found = stored.groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("row_count").alias("findings"),
+        F.count_if(F.size("recipients") == 0).alias("unrouted"),
+        F.array_sort(F.collect_list("subject")).alias("subjects"),
+    )
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(to_date(first)), F.lit(to_date(last)))).alias("as_of"))
+    return days.join(found, "as_of", "left").select(
+        "as_of",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", "findings", "unrouted")],
+        F.coalesce("subjects", F.array().cast("array<string>")).alias("subjects"),
+    )
+
+
 def write_measurements(measurements: DataFrame, path: str, load_id: str) -> None:
     """Store profiled measurements in rule_results as the load ``load_id``.
 

@@ -58,7 +58,9 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
         if src == want:
             cols.append(col)
         elif isinstance(want, T.TimestampNTZType) and isinstance(src, T.TimestampType):
-            cols.append(F.convert_timezone(None, F.lit("UTC"), col).cast(want).alias(field.name))
+            # Counted from the epoch: local clock time would be ambiguous when clocks are set back.
+            since = F.make_dt_interval(secs=(F.unix_micros(col) / 1_000_000).cast("decimal(18,6)"))
+            cols.append((F.lit("1970-01-01").cast(want) + since).alias(field.name))
         elif isinstance(src, _SAFE_WIDENING.get(type(want), ())):
             cols.append(col.cast(want).alias(field.name))
         else:
