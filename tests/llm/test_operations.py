@@ -72,6 +72,14 @@ def test_near_duplicates_against_all_pairs(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_inside_a_template_family(spark):
+    """Of 60 pages from one template only two, 17 and 41, are similar enough: they share 80 of 100 words."""
+    page = lambda i: " ".join([*(f"common{j}" for j in range(80)), *(f"own{i}x{j}" for j in range(10 if i in (17, 41) else 11))])
+    pages = spark.createDataFrame([(i, page(i)) for i in range(60)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(pages, shingle_words=1).collect()}
+    assert found == {i: 17 if i == 41 else i for i in range(60)}
+
+
 def test_shards_are_exact_and_complete(docs):
     rows = shuffled_shards(docs, 4, block_rows=7).toPandas()
     assert sorted(rows["doc_id"]) == list(range(len(texts()))) and set(rows["row"]) == {"kept"}

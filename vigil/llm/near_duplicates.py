@@ -14,6 +14,14 @@ others, which in a family of edited copies is their common source.  Links are
 confirmed on the full shingle sets.  Buckets that still hold several groups
 then get their next centre, until a pass confirms no further link.
 
+What is left are members that resemble their centre too little, but may be
+linked with each other, as pages made from one template are.  They are compared
+with all members of other groups in their buckets, a growing share of them at a
+time, so that most links are found with few comparisons.  Only pairs that
+cannot be linked are spared the full comparison: every document has the parity
+of its shingles in each of ``PARITIES`` cells, and two documents differ in at
+least as many shingles as they do in parities.
+
 Documents with equal shingle sets are collapsed to one before any of this, so
 a group of copies costs one row per copy however large it is.
 """
@@ -33,6 +41,7 @@ from vigil.streaming.scratch import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+PARITIES = 1024
 #: For each try and bin, the bin to borrow from.
 PROBES = np.random.default_rng(20240607).integers(0, BINS, (4096, BINS))
 #: Most ids that are broadcast to pick texts; 8 bytes each. More are joined by a shuffle.
@@ -61,19 +70,26 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of the shingles, as bits of 64-bit integers."""
+    cells = (shingles % np.uint64(PARITIES)).astype(np.intp)
+    return np.packbits((np.bincount(cells, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, bounds = word_hashes(batch.column(1))
-            counts, marks, keys = [], [], []
+            counts, marks, keys, odd = [], [], [], []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 shingles = shingle_set(words[a:b], size)
                 counts.append(len(shingles))
                 marks.append(shingles.sum().tobytes() + mix(shingles).sum().tobytes() if len(shingles) else None)
                 keys.append(band_keys(bin_minima(shingles)).view(np.int64) if len(shingles) else None)
+                odd.append(parities(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(marks, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n", "mark", "keys"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(marks, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (keys, odd))],
+                ["id", "n", "mark", "keys", "odd"],
             )
 
     return run
@@ -100,6 +116,12 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * both).select("a", "b")
 
 
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets with the component that each is in so far."""
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return placed.withColumn("component", F.coalesce("component", "id"))
+
+
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -115,7 +137,7 @@ def near_duplicates(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("id is not null")
-    sketches = texts.mapInArrow(_sketches(shingle_words), "id long, n long, mark binary, keys array<long>").checkpoint()
+    sketches = texts.mapInArrow(_sketches(shingle_words), "id long, n long, mark binary, keys array<long>, odd array<long>").checkpoint()
 
     # Equal sets: everyone points to the smallest id.
     filled = sketches.where("n > 0")
@@ -132,8 +154,7 @@ def near_duplicates(
 
     groups = components(links).checkpoint()
     while True:
-        placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "id"))
+        placed = _placed(buckets, groups)
         rank = F.struct("weight", (-F.col("id")).alias("order"), "id", "n", "component")
         centres = placed.groupBy("key").agg(
             F.max(rank).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")
@@ -149,6 +170,34 @@ def near_duplicates(
         groups = components(links).checkpoint()
         buckets = open_.select("id", "key", "n", "weight")
 
+    # Nobody left is linked with a centre; now the members are compared with each other.
+    rest = open_.select("key", "id", "n")
+    most = rest.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    odd = filled.select("id", "odd").distinct()
+    for step in reversed(range((most.bit_length() + 7) // 8)):
+        placed = _placed(rest, groups)
+        parts = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
+        parts = parts.agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+        turn = F.pmod(F.xxhash64("id"), F.lit(256**step)) == 0
+        placed = placed.join(parts, "key").select("key", "id", "n", "component", "main", turn.alias("turn")).checkpoint()
+        if placed.isEmpty():
+            break
+        sides = placed.join(odd.join(placed.select("id").distinct(), "id", "left_semi"), "id")
+        # One side of every pair between two groups is outside the bucket's largest group.
+        others = sides.where("component != main.component").select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component", "turn", "odd")])
+        larger, smaller, total = F.greatest("n", "other_n"), F.least("n", "other_n"), F.col("n") + F.col("other_n")
+        differ = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(PARITIES // 64)), F.lit(0))
+        possible = (100 * smaller >= percent * larger) & ((100 + percent) * differ <= (100 - percent) * total)
+        pairs = sides.join(others, "key").where("component != other_component and (turn or other_turn)").where(possible)
+        pairs = pairs.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct().checkpoint()
+        rest = placed.where("not turn").select("key", "id", "n")
+        if pairs.isEmpty():
+            continue
+        found = _confirmed(texts, pairs, shingle_words, percent).checkpoint()
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = components(links).checkpoint()
+
     named = sketches.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
     component = F.coalesce("component", "id")
     return named.select(
