@@ -110,6 +110,11 @@ def test_language_model_counts_and_held_out_gain(spark, docs):
     assert score_texts(docs, docs.limit(0)).where("n_known > 0").count() == 0
 
 
+def test_language_model_scores_do_not_depend_on_the_block_size(docs):
+    whole, parts = ({r["doc_id"]: r["score"] for r in score_texts(docs, docs, filter_bytes=size).collect()} for size in (128 << 20, 4096))
+    assert parts == whole
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(4)
     plain_ = lambda: " ".join(rng.choices(["river", "stone", "house", "light", "green", "walks", "over"], k=80))

@@ -6,10 +6,11 @@ filter holds a gram once for every level up to its own, so probing level 1, 2,
 has levels, and most grams occur once.  An unseen gram is taken for a seen one
 in about 1 of 300 cases; a count is never too low.
 
-The filter has a size limit whatever the corpus, so it can be sent to every
-worker.  It is split into segments by the gram's hash.  A segment takes the
-room that its grams need, up to its limit; beyond it, it admits its grams from the most frequent level down, as long as whole levels fit; what
-does not fit is scored by the shorter history, as unseen grams are.
+The filter is split into segments by the gram's hash, and a segment takes the
+room that its grams need.  Segments are put together to blocks of bounded size,
+as many as the corpus needs.  One block is sent to every worker; if there are
+more, they lie in the shared checkpoint folder and workers read them one at a
+time.  Every gram is kept, so scores follow the same rule at any size.
 
 Word counts are also kept exactly, for the plain unigram score.  The frequent
 words' counts are sent along (at most ``frequent_words`` of them), all others
@@ -26,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.columns import extended
+from vigil.llm.token_records import open_store
 from vigil.llm.words import mix, portions, word_hashes
-from vigil.streaming.scratch import ensure_checkpoint_dir
+from vigil.streaming.scratch import ensure_checkpoint_dir, fresh_dir
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-SEGMENT_BITS = 10
+#: The fewest segments, and the most grams that one should get.
+SEGMENTS, SEGMENT_GRAMS = 1 << 10, 1 << 22
 PROBES = 8
 BITS_PER_ENTRY = 12
 
@@ -65,14 +68,14 @@ def pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 class LogFrequencyFilter:
     """Segments of bits that answer how often a gram occurred, roughly."""
 
-    def __init__(self, segments: list[np.ndarray]):
-        self.data = np.concatenate(segments)
-        self.bits = np.array([len(s) * 8 for s in segments], np.uint64)
+    def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        """``sizes`` has the bytes of each segment; their number is a power of two."""
+        self.data, self.bits = data, sizes.astype(np.uint64) * np.uint64(8)
         self.begins = (np.cumsum(self.bits) - self.bits) >> np.uint64(3)
 
     def _places(self, grams: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The bytes and bits that stand for a gram at a level."""
-        segment = (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.intp) if len(self.bits) > 1 else np.zeros(len(grams), np.intp)
+        segment = (grams >> np.uint64(65 - len(self.bits).bit_length())).astype(np.intp) if len(self.bits) > 1 else np.zeros(len(grams), np.intp)
         bits, begins = self.bits[segment], self.begins[segment]
         one = mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
         two = mix(one) | np.uint64(1)
@@ -99,13 +102,6 @@ class LogFrequencyFilter:
         return found
 
 
-def admitted(levels: np.ndarray, entries: int) -> np.ndarray:
-    """Which grams fit: whole levels, from the highest down."""
-    cost = np.bincount(levels, minlength=1) * np.arange(levels.max(initial=0) + 1)
-    total = np.cumsum(cost[::-1])[::-1]
-    return levels >= int(np.argmax(total <= entries)) if (total <= entries).any() else np.zeros(len(levels), bool)
-
-
 def _counts(texts: DataFrame, pairs_too: bool) -> DataFrame:
     """(gram, n) of each batch; sums are left to Spark."""
 
@@ -119,41 +115,62 @@ def _counts(texts: DataFrame, pairs_too: bool) -> DataFrame:
     return texts.mapInArrow(run, "gram long, n long")
 
 
-def build_filter(texts: DataFrame, filter_bytes: int) -> LogFrequencyFilter:
-    """The filter over all words, pairs and text starts of a one-column table, about ``filter_bytes`` at most."""
-    entries = (filter_bytes >> SEGMENT_BITS) * 8 // BITS_PER_ENTRY
+def filter_blocks(texts: DataFrame, n_segments: int, block_bytes: int) -> Iterator[LogFrequencyFilter]:
+    """The filter over all words, pairs and text starts of a one-column table, in blocks of about ``block_bytes``.
+
+    Each segment is in one block; the others take its grams for unseen ones.
+    """
+    shift = 65 - n_segments.bit_length()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        held: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
         for batch in batches:
             grams = batch.column(0).to_numpy().view(np.uint64)
             order = np.argsort(grams)
             grams = grams[order]
             levels = np.searchsorted(LEVELS, batch.column(1).to_numpy()[order], "right")
-            rows = (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.intp)
+            rows = (grams >> np.uint64(shift)).astype(np.intp)
             cuts = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 old = held.setdefault(int(rows[a]), ([], []))
                 old[0].append(grams[a:b])
                 old[1].append(levels[a:b])
-                if sum(map(len, old[0])) > 2 * entries:  # what does not fit now will not fit later
-                    some, theirs = map(np.concatenate, old)
-                    fits = admitted(theirs, entries)
-                    held[int(rows[a])] = ([some[fits]], [theirs[fits]])
-        for segment, (grams, levels) in held.items():
-            some, theirs = np.concatenate(grams), np.concatenate(levels)
-            fits = admitted(theirs, entries)
-            part = LogFrequencyFilter([np.zeros(int(theirs[fits].sum()) * BITS_PER_ENTRY // 8 + 8, np.uint8)])
-            part.add(some[fits], theirs[fits])
+        for segment, (some, theirs) in held.items():
+            grams, levels = np.concatenate(some), np.concatenate(theirs)
+            size = int(levels.sum()) * BITS_PER_ENTRY // 8 + 8
+            part = LogFrequencyFilter(np.zeros(size, np.uint8), np.array([size]))
+            part.add(grams, levels)
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([part.data.tobytes()], pa.binary())], ["segment", "bits"])
 
-    segment = F.shiftrightunsigned("gram", 64 - SEGMENT_BITS)
-    counts = _counts(texts, pairs_too=True).withColumn("segment", segment).repartition("segment")
+    def block(held: dict[int, np.ndarray]) -> LogFrequencyFilter:
+        segments = [held.get(i, unseen) for i in range(n_segments)]
+        return LogFrequencyFilter(np.concatenate(segments), np.array([len(s) for s in segments]))
+
+    counts = _counts(texts, pairs_too=True).withColumn("segment", F.shiftrightunsigned("gram", shift)).repartition("segment")
     totals = counts.groupBy("segment", "gram").agg(F.sum("n").alias("n")).select("gram", "n")
-    segments = [np.zeros(8, np.uint8)] * (1 << SEGMENT_BITS)
+    unseen, held, size = np.zeros(8, np.uint8), {}, 0
     for row in totals.mapInArrow(fill, "segment int, bits binary").toLocalIterator():
-        segments[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return LogFrequencyFilter(segments)
+        if held and size + len(row["bits"]) > block_bytes:
+            yield block(held)
+            held, size = {}, 0
+        held[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+        size += len(row["bits"])
+    yield block(held)
+
+
+def _write_block(block: LogFrequencyFilter, path: str) -> None:
+    store, place = open_store(path)
+    store.create_dir(place.rsplit("/", 1)[0])
+    with store.open_output_stream(place) as out:
+        out.write(block.bits.tobytes())
+        out.write(block.data)
+
+
+def _read_block(path: str, n_segments: int) -> LogFrequencyFilter:
+    store, place = open_store(path)
+    with store.open_input_file(place) as file:
+        data = np.frombuffer(file.read_buffer(), np.uint8)
+    return LogFrequencyFilter(data[8 * n_segments :], data[: 8 * n_segments].view(np.uint64) >> np.uint64(3))
 
 
 def score_texts(
@@ -164,7 +181,7 @@ def score_texts(
 
     Tokens are a text's words and one end.  ``score`` mixes the chance of a
     token after the one before it (``pair_weight``) with its chance anywhere;
-    both come from the filter.
+    both come from the filter, whose blocks take about ``filter_bytes`` each.
     The chances of all words anywhere add up to one; those after a given word
     add up to one at most, as pairs count with the least and the word before
     with the most that their levels allow.  ``base_score`` is the exact unigram score with
@@ -195,22 +212,33 @@ def score_texts(
     table = vocabulary.where(level >= lowest).toArrow()
     words = table["gram"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = spark.sparkContext.broadcast((build_filter(texts, filter_bytes), words[order], table["n"].to_numpy()[order]))
+    # There are at most as many pairs, and as many words, as tokens.
+    n_segments = max(SEGMENTS, 1 << (2 * tokens_seen // SEGMENT_GRAMS).bit_length())
+    last, stored, folder = None, [], fresh_dir(spark, "grams")
+    for block in filter_blocks(texts, n_segments, filter_bytes):
+        if last is not None:
+            stored.append(f"{folder}/{len(stored)}")
+            _write_block(last, stored[-1])
+        last = block
+    model = spark.sparkContext.broadcast((last, words[order], table["n"].to_numpy()[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, frequent, often = model.value
-        starts = HIGH[counts.levels(np.array([START]))[0]]
-        for batch in portions(batches, 1):
+        for batch in portions(batches, 1, (16 if stored else 8) << 20):
             if not batch.num_rows:
                 continue
             tokens, before, bounds = chains(batch.column(1))
             first = bounds[:-1]
             different, which = np.unique(tokens, return_inverse=True)
-            levels = counts.levels(different)[which]
+            grams, pair = np.unique(pairs(before, tokens), return_inverse=True)
+            asked = np.concatenate([[START], different, grams])
+            found = counts.levels(asked)
+            for path in stored:
+                found += _read_block(path, n_segments).levels(asked)
+            starts, levels = HIGH[found[0]], found[1 : len(different) + 1][which]
             history = np.append(starts, HIGH[levels[:-1]])
             history[first] = starts
-            grams, pair = np.unique(pairs(before, tokens), return_inverse=True)
-            together = np.minimum(LOW[counts.levels(grams)][pair], history)
+            together = np.minimum(LOW[found[len(different) + 1 :]][pair], history)
             alone = (MEANT[levels] + 0.5) / rough_space
             weight = np.where(history > 0, pair_weight, 0)
             chance = (1 - weight) * alone + weight * together / np.maximum(history, 1)
