@@ -1,8 +1,8 @@
 """The training-data operations applied to a folder of tables.
 
 Each function takes ``(spark, source)``, where ``source`` is a folder with
-``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``
-as ``<table>.parquet``, and returns one compact row per input row: digests and
+``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages`` and
+``conversations`` as ``<table>.parquet``, and returns one compact row per input row: digests and
 scores instead of texts, ids and vectors.
 """
 
@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.contamination import find_benchmark_items
+from vigil.llm.fill_in_middle import fill_in_middle
 from vigil.llm.metric_tree import top_inner_products
 from vigil.llm.near_duplicates import near_duplicates
 from vigil.llm.ngram_model import score_texts
+from vigil.llm.periodic_runs import find_periodic_runs
 from vigil.llm.pieces import encode_pieces
 from vigil.llm.quality import document_statistics, fit_quality, score_quality
 from vigil.llm.shards import shuffled_shards
 from vigil.llm.token_records import read_token_records, write_token_records
 from vigil.llm.toxicity import fit_toxicity, score_toxicity
+from vigil.llm.warc import page_records, read_warc, register_warc
 from vigil.streaming.scratch import ensure_checkpoint_dir, fresh_dir
 
 #: Scores from which a document counts as toxic, and as good.
@@ -120,3 +123,36 @@ def document_pieces(spark: SparkSession, source: str) -> DataFrame:
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), digest(F.array_join("piece_ids", " ")).alias("ids_sha256"),
         digest(F.col("decoded_text")).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """All pages written to web archives, equal payloads once, and what the archives hold when read back."""
+    register_warc(spark)
+    folder = fresh_dir(spark, "archive")
+    page_records(table(spark, source, "pages"), "1970-01-01T00:00:00Z").write.format("warc").mode("append").save(folder)
+    records = read_warc(spark, folder, "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes bigint")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"),
+    )
+
+
+def document_middles(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, as digests of the form and of the text restored from it."""
+    forms = fill_in_middle(table(spark, source, "documents").select("doc_id", "text"), seed=7, digests_only=True)
+    return forms.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all runs and of the text without them."""
+    found = find_periodic_runs(docs.select("doc_id", "text"), keep_text=False)
+    runs = F.col("periodic_runs")
+    ranked = F.transform(runs, lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("order"), (-r["period"]).alias("shorter"), r.alias("run")))
+    listed = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    most = F.col("most.run")
+    return found.withColumn("most", F.array_max(ranked)).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), most["start"].alias("start"), most["length"].alias("length"), most["period"].alias("period"),
+        F.floor(1000 * most["length"] / most["period"]).alias("exponent_milli"), digest(listed).alias("runs_sha256"), digest(F.col("collapsed_text")).alias("collapsed_sha256"),
+    )
