@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import alert_subject, date_label, html_escape
 from vigil.operators.rate import AVERAGES, DIFFS, REPORT_COLUMNS
-from vigil.operators.render import Links, body, html_rows
+from vigil.operators.render import Links, body, html_row, html_rows
 from vigil.operators import routing
 from vigil.operators.digest import worst_first
 from vigil.operators.routing import domain_recipients
@@ -108,14 +108,11 @@ def rate_messages(
 def volume_messages(report: DataFrame, owners: DataFrame, env: str = "DEV", links: Links = Links()) -> DataFrame:
     """One message per (as_of, table) with owners whose threshold was passed.
 
-    The report row is rendered first and carried through the owner pairing,
-    so the report is computed once for both the table and the recipients.
+    The report row is rendered first and carried through the owner pairing, so
+    the report is computed once for both the table and the recipients.
     """
-    rendered = html_rows(report.withColumn("position", F.lit(1)), ["as_of", "table_name"], VOLUME_TABLE, "position")
-    with_diffs = report.select("as_of", "table_name", "week_diff", "quarter_diff").join(
-        rendered, ["as_of", "table_name"]
-    )
-    rows = routing.volume_recipients(with_diffs, owners, carry=["rows_html"])
+    rendered = report.withColumn("rows_html", html_row(report, VOLUME_TABLE))
+    rows = routing.volume_recipients(rendered, owners, carry=["rows_html"])
     text = F.concat(
         F.lit("The total row count checked in table "),
         html_escape(F.col("table_name")),

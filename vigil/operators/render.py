@@ -47,15 +47,18 @@ def header_row(labels: list[str]) -> str:
     return "<tr>" + "".join(f"<th>{escape(label)}</th>" for label in labels) + "</tr>"
 
 
+def html_row(df: DataFrame, columns: list[tuple[str, str]]) -> Column:
+    """A row of ``df`` as a table row of the named columns."""
+    return _tag("tr", F.concat(*[_tag("td", cell_text(F.col(name), df.schema[name].dataType)) for _, name in columns]))
+
+
 def html_rows(df: DataFrame, group_cols: list[str], columns: list[tuple[str, str]], position: str) -> DataFrame:
     """One row per group with ``row_count`` and ``rows_html`` (ordered data rows).
 
     ``columns`` lists (label, column name) pairs; ``position`` is a column that
     orders the rows inside their group.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cells = [_tag("td", cell_text(F.col(name), types[name])) for _, name in columns]
-    rendered = df.select(*group_cols, F.col(position).alias("_pos"), _tag("tr", F.concat(*cells)).alias("_row"))
+    rendered = df.select(*group_cols, F.col(position).alias("_pos"), html_row(df, columns).alias("_row"))
     ordered = F.array_sort(F.collect_list(F.struct("_pos", "_row")))
     return rendered.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("row_count"),

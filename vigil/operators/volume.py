@@ -17,46 +17,21 @@ weighted afterwards, which gives the same means.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import round2
-from vigil.functions.periods import col_months_end, col_prev_week_start, col_volume_quarter_start
 from vigil.operators.digest import active_rules
-from vigil.operators.rate import baseline_deltas, period_sums
+from vigil.operators.rate import baseline_deltas
 
 VOLUME_COLUMNS = ["table_name", "today_total_count", "last_week_avg", "week_diff", "last_3_months_avg", "quarter_diff"]
 
 
-def _prefix_sums(rules: DataFrame, daily: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Running sums of the total per rule over every day in [lo, hi].
-
-    Days without runs are filled in, so the running sum can be looked up at any
-    date of the range with an equi-join.  Each rule's window holds one row per
-    day, whatever the rule's run count.
-    """
-    days = rules.select("rule_id", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
-    sums = daily.where(F.col("day").between(F.lit(lo), F.lit(hi))).select("rule_id", "day", "tot_sum", "tot_n")
-    w = Window.partitionBy("rule_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        days.join(sums, ["rule_id", "day"], "left")
-        .select(
-            "rule_id",
-            "day",
-            F.sum(F.coalesce("tot_sum", F.lit(0))).over(w).alias("cum_s"),
-            F.sum(F.coalesce("tot_n", F.lit(0))).over(w).alias("cum_n"),
-        )
-    )
-
-
-def volume_baselines(current: DataFrame, daily: DataFrame, metadata: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def volume_baselines(current: DataFrame, baselines: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per report day and table: yesterday's max count and the weighted averages.
 
-    ``current`` holds yesterday's runs tagged with ``as_of`` for every report day
-    in [first, last]; ``daily`` the per-rule daily aggregates covering the
-    volume quarter of ``first`` through yesterday of ``last``.
+    ``current`` holds yesterday's runs tagged with ``as_of`` for every report
+    day; ``baselines`` the rules' totals as ``baselines_at`` gives them.
     """
     active = active_rules(metadata).select("rule_id", F.col("src_tbl").alias("table_name"))
     per_rule = active.groupBy("rule_id").agg(F.count(F.lit(1)).alias("m"))
@@ -67,41 +42,7 @@ def volume_baselines(current: DataFrame, daily: DataFrame, metadata: DataFrame,
         .groupBy("rule_id", "as_of")
         .agg(F.count(F.lit(1)).alias("k"), F.max("col_tot_cnt").alias("cur_max"))
     )
-
-    weeks = period_sums(daily, "tot").where(F.col("kind") == "w").select(
-        "rule_id", F.col("start").alias("wk"), F.col("s").alias("wk_s"), F.col("n").alias("wk_n")
-    )
-    from vigil.functions.periods import baseline_periods
-
-    lo = baseline_periods(first).volume_quarter_start - dt.timedelta(days=1)
-    hi = baseline_periods(last).months_end
-    prefix = _prefix_sums(today.select("rule_id").distinct(), daily, lo, hi)
-    at_end = prefix.select("rule_id", F.col("day").alias("q_end"), F.col("cum_s").alias("end_s"), F.col("cum_n").alias("end_n"))
-    before = prefix.select("rule_id", F.col("day").alias("q_pre"), F.col("cum_s").alias("pre_s"), F.col("cum_n").alias("pre_n"))
-
-    a = F.col("as_of")
-    keyed = today.withColumns(
-        {
-            "wk": col_prev_week_start(a),
-            "q_end": col_months_end(a),
-            "q_pre": F.date_sub(col_volume_quarter_start(a), 1),
-        }
-    )
-    sums = (
-        keyed.join(weeks, ["rule_id", "wk"], "left")
-        .join(at_end, ["rule_id", "q_end"], "left")
-        .join(before, ["rule_id", "q_pre"], "left")
-        .select(
-            "rule_id",
-            "as_of",
-            "k",
-            "cur_max",
-            F.coalesce("wk_s", F.lit(0)).alias("wk_s"),
-            F.coalesce("wk_n", F.lit(0)).alias("wk_n"),
-            (F.coalesce("end_s", F.lit(0)) - F.coalesce("pre_s", F.lit(0))).alias("q_s"),
-            (F.coalesce("end_n", F.lit(0)) - F.coalesce("pre_n", F.lit(0))).alias("q_n"),
-        )
-    )
+    sums = today.join(baselines, ["rule_id", "as_of"])
     weighted = sums.join(per_rule, "rule_id").join(per_table, "rule_id")
     w = (F.col("c") * F.col("m") * F.col("k")).cast("double")
 
@@ -110,8 +51,8 @@ def volume_baselines(current: DataFrame, daily: DataFrame, metadata: DataFrame,
 
     return weighted.groupBy("as_of", "table_name").agg(
         F.max("cur_max").alias("today_total_count"),
-        wmean("wk_s", "wk_n").alias("last_week_avg"),
-        wmean("q_s", "q_n").alias("last_3_months_avg"),
+        wmean("week_total", "week_runs").alias("last_week_avg"),
+        wmean("quarter_total", "quarter_runs").alias("last_3_months_avg"),
     )
 
 

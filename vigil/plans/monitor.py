@@ -1,9 +1,11 @@
 """End-to-end analyses over the monitor tables.
 
 Every function takes ``Tables`` and a report day ``first`` (and optionally a
-last day, for a range of reports) and returns a lazy DataFrame that carries an
-``as_of`` column.  History is read only as far back as the earliest report's
-periods need, so the scan does not grow with the length of the history.
+last day, for a range of reports) and returns a DataFrame that carries an
+``as_of`` column.  Rate and volume analyses compute their baselines at once,
+as does the daily run with its inputs; all else is lazy.  History is read only
+as far back as the earliest report's periods need, so the scan does not grow
+with the length of the history.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from vigil.operators import messages as msg
 from vigil.operators import rate as rt
 from vigil.operators import routing
 from vigil.operators import volume as vol
-from vigil.operators.aggregates import daily_rule_aggregates
+from vigil.operators.baselines import baselines_at, rule_day_sums
 from vigil.operators.render import Links
 from vigil.operators.runs import current_runs, history_between
 from vigil.sources.tables import Tables
@@ -38,44 +40,40 @@ def _span(first, last) -> tuple[dt.date, dt.date]:
 class _Reports:
     """Inputs shared by every analysis of one range of report days.
 
-    Yesterday's runs and one bounded per-rule daily aggregate (the half-year
-    before the first report day through yesterday of the last) feed the
-    digest, the rate and the volume analyses alike.  Built once per
-    ``Tables`` and range, so the analyses of a daily run share them and the
-    history is scanned once per run.
+    Yesterday's runs feed the digest, the rate and the volume analyses alike,
+    and one table of baselines per rule and report day the latter two.  Built
+    once per ``Tables`` and range, so the history is scanned once per run.
     """
 
     def __init__(self, t: Tables, a: dt.date, b: dt.date):
         self.t, self.a, self.b = t, a, b
-        self.current = current_runs(t.results, a, b)
-        self._daily = None
-        self.rate_keys = self.current.where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
-        self.details = rt.table_details(t.metadata)
+        self.current = current_runs(t.results_between(a - DAY, b - DAY), a, b)
+        self._baselines = None
 
     @property
-    def daily(self) -> DataFrame:
-        """The bounded daily aggregate, computed once and checkpointed.
-
-        It is hash-partitioned by rule, so per-rule aggregations and windows
-        over it can reuse that partitioning, and it is written to the session's
-        checkpoint folder, so every analysis reads the history scan's result
-        instead of scanning the history again and a lost executor does not
-        force the scan to be redone.
-        """
-        if self._daily is None:
-            spark = self.t.spark
-            ensure_checkpoint_dir(spark)
-            hist = history_between(self.t.results, baseline_periods(self.a).biannual_start, self.b - DAY)
-            parts = _partitions(spark)
-            self._daily = daily_rule_aggregates(hist).repartition(parts, "rule_id").checkpoint()
-        return self._daily
+    def sums(self) -> DataFrame:
+        """Daily sums per rule over the half-year before the first report day, through yesterday of the last."""
+        start, end = baseline_periods(self.a).biannual_start, self.b - DAY
+        return rule_day_sums(history_between(self.t.results_between(start, end), start, end))
+
+    @property
+    def baselines(self) -> DataFrame:
+        """Baselines of every rule that ran, written to the checkpoint folder once.
 
+        Every analysis reads them there instead of scanning the history again,
+        and a lost executor does not force the scan to be redone.
+        """
+        if self._baselines is None:
+            ensure_checkpoint_dir(self.t.spark)
+            ran = self.current.where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
+            self._baselines = baselines_at(self.sums, ran, self.a, self.b).checkpoint()
+        return self._baselines
 
-def _partitions(spark) -> int:
-    try:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except ValueError:
-        return spark.sparkContext.defaultParallelism
+    def share(self) -> None:
+        """Read yesterday's runs, the catalogue and the owners once for all analyses that follow."""
+        ensure_checkpoint_dir(self.t.spark)
+        self.current = self.current.checkpoint()
+        self.t.keep("rule_metadata", "data_owners")
 
 
 def _reports(t: Tables, first, last) -> _Reports:
@@ -111,26 +109,24 @@ def fully_failed_runs(t: Tables, first, last=None) -> DataFrame:
 def rate_baselines(t: Tables, first, last=None, keys: DataFrame | None = None) -> DataFrame:
     """Baselines per (rule, as_of); by default for every rule id of the results."""
     r = _reports(t, first, last)
-    a, b = r.a, r.b
     if keys is None:
-        days = F.sequence(F.lit(a), F.lit(b))
+        days = F.sequence(F.lit(r.a), F.lit(r.b))
         keys = (
             t.results.where(F.col("rule_id").isNotNull())
             .select("rule_id")
             .distinct()
             .select("rule_id", F.explode(days).alias("as_of"))
         )
-    return rt.rate_baselines(keys, r.daily, a, b)
+    return baselines_at(r.sums, keys, r.a, r.b).select("rule_id", "as_of", *rt.AVERAGES)
 
 
 def rate_comparison(t: Tables, first, last=None, threshold: float = 50, with_details: bool = True) -> DataFrame:
     r = _reports(t, first, last)
-    baselines = rt.rate_baselines(r.rate_keys, r.daily, r.a, r.b)
     if with_details:
-        details = r.details
+        details = rt.table_details(t.metadata)
     else:
         details = t.metadata.limit(0).select("rule_id", "db_name", F.col("src_tbl").alias("table_name"), F.col("data_dmn").alias("domain"))
-    return rt.rate_comparison(r.current, details, baselines, threshold)
+    return rt.rate_comparison(r.current, details, r.baselines.select("rule_id", "as_of", *rt.AVERAGES), threshold)
 
 
 def rate_report(t: Tables, first, last=None) -> DataFrame:
@@ -164,7 +160,7 @@ def unrouted_rate_spikes(t: Tables, first, last=None, threshold: float = 50) ->
 
 def volume_baselines(t: Tables, first, last=None) -> DataFrame:
     r = _reports(t, first, last)
-    return vol.volume_baselines(r.current, r.daily, t.metadata, r.a, r.b)
+    return vol.volume_baselines(r.current, r.baselines, t.metadata)
 
 
 def volume_report(t: Tables, first, last=None) -> DataFrame:
@@ -190,6 +186,7 @@ def daily_alert_outbox(
     t: Tables, first, last=None, env: str = "DEV", links: Links = Links(), threshold: float = 50
 ) -> DataFrame:
     """Digest, rate-spike and volume-spike messages, told apart by ``kind``."""
+    _reports(t, first, last).share()
     return (
         digest_messages(t, first, last, env, links)
         .unionByName(rate_messages(t, first, last, env, links, threshold))

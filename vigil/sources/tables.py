@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.periods import to_date
 from vigil.sources.schemas import DATA_OWNERS, RESULT_FEED, RULE_METADATA, RULE_RESULTS, TABLE_SCHEMAS
 
 # Source types that widen to the declared type without loss.
@@ -68,9 +69,21 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     return df.select(*cols)
 
 
-def read_rule_results(spark: SparkSession, source: str) -> DataFrame:
-    """Measurement history, one row per rule run as loaded."""
-    return conform(_load(spark, source, "rule_results"), RULE_RESULTS, "rule_results")
+def results_of_days(stored: DataFrame, first=None, last=None) -> DataFrame:
+    """Measurement history, of a table laid out by load and run day only the folders of the given days.
+
+    Without days, and for any other layout, this is the whole table; runs still
+    have to be selected by their time.  Rows without a run time lie in a folder
+    of their own, which only the whole table includes.
+    """
+    if first is not None and {"load_id", "run_day"} <= set(stored.columns) and isinstance(stored.schema["run_day"].dataType, T.DateType):
+        stored = stored.where(F.col("run_day").between(F.lit(to_date(first)), F.lit(to_date(last))))
+    return conform(stored, RULE_RESULTS, "rule_results")
+
+
+def read_rule_results(spark: SparkSession, source: str, first=None, last=None) -> DataFrame:
+    """Measurement history, one row per rule run as loaded; see ``results_of_days``."""
+    return results_of_days(_load(spark, source, "rule_results"), first, last)
 
 
 def read_rule_metadata(spark: SparkSession, source: str) -> DataFrame:
@@ -96,6 +109,7 @@ class Tables:
         self.source = source
         self._cache: dict[str, DataFrame] = {}
         names = {"results": "rule_results", "metadata": "rule_metadata", "owners": "data_owners", "feed": "result_feed"}
+        self._stored = frames.get("results", frames.get("rule_results"))
         for key, df in frames.items():
             name = names.get(key, key)
             self._cache[name] = conform(df, TABLE_SCHEMAS[name], name)
@@ -111,6 +125,19 @@ class Tables:
     def results(self) -> DataFrame:
         return self._get("rule_results", read_rule_results)
 
+    def results_between(self, first, last) -> DataFrame:
+        """Results for selecting runs of the days [first, last], without the folders of other days."""
+        if self._stored is None:
+            if self.source is None:
+                raise ValueError("no source for table rule_results")
+            self._stored = _load(self.spark, self.source, "rule_results")
+        return results_of_days(self._stored, first, last)
+
+    def keep(self, *names: str) -> None:
+        """Read tables now and write them to the checkpoint folder, for analyses that use them several times."""
+        for name in names:
+            self._cache[name] = getattr(self, {"rule_metadata": "metadata", "data_owners": "owners"}[name]).checkpoint()
+
     @property
     def metadata(self) -> DataFrame:
         return self._get("rule_metadata", read_rule_metadata)
