@@ -34,17 +34,21 @@ PERIODS = [
 ]
 
 
-def first_report(hour: int = 0) -> Column:
-    """The first report day on which a result is known, if reports are made at ``hour`` o'clock.
+def load_report(hour: int = 0) -> Column:
+    """The first report day after a result was loaded, if reports are made at ``hour`` o'clock.
 
-    That is never before the day after the run.  A result without a load time
-    counts as known in time.
+    A result without a load time counts as loaded on the day of its run.
     """
     before = F.col("loaded_at") - F.make_dt_interval(hours=F.lit(hour))
-    return F.greatest(F.date_add(F.to_date(before), 1), F.date_add(run_day(), 1))
+    return F.date_add(F.coalesce(F.to_date(before), run_day()), 1)
+
+
+def first_report(hour: int = 0) -> Column:
+    """The first report day on which a result can count: after its load, and after its run."""
+    return F.greatest(load_report(hour), F.date_add(run_day(), 1))
 
 
-def rule_day_sums(results: DataFrame, hour: int | None = None) -> DataFrame:
+def rule_day_sums(results: DataFrame, hour: int | None = None, *more_keys: Column) -> DataFrame:
     """Sums and counts per rule, run day and first report day that knows the results.
 
     Without an ``hour`` all results count as known in time.  Null, NaN and
@@ -57,7 +61,7 @@ def rule_day_sums(results: DataFrame, hour: int | None = None) -> DataFrame:
     coarse = F.rint(pct * GRAIN) / GRAIN
     return (
         results.where(F.col("rule_id").isNotNull() & F.col("rule_run_dt").isNotNull())
-        .groupBy("rule_id", run_day().alias("day"), known.alias("known"))
+        .groupBy("rule_id", run_day().alias("day"), known.alias("known"), *more_keys)
         .agg(
             F.sum(coarse).alias("pct_sum"), F.sum(pct - coarse).alias("pct_rest"), F.count(pct).alias("pct_n"),
             F.sum("col_tot_cnt").alias("tot_sum"), F.count("col_tot_cnt").alias("tot_n"),

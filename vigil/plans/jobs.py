@@ -21,7 +21,8 @@ from vigil.operators import digest as dg
 from vigil.operators import rate as rt
 from vigil.operators.runs import current_runs, history_between
 from vigil.operators.render import Links
-from vigil.plans import monitor, outputs
+from vigil.plans import corrections, monitor, outputs
+from vigil.sources.results import loads_by_day, merge_loads, read_loads, write_loads
 from vigil.sources.tables import Tables
 from vigil.streaming.scratch import fresh_dir
 
@@ -326,6 +327,30 @@ def digest_history_outbox(
     return outputs.outbox_by_day(spark, outbox, "digest", first, last)
 
 
+def alert_corrections(
+    spark: SparkSession, source: str, first=dt.date(2025, 7, 1), last=DEFAULT_AS_OF, digest_hour: int = 0, threshold: float = 50, output: str | None = None
+) -> DataFrame:
+    """Writes the alerts that late results correct, a partition per report day, and returns them.
+
+    Without an ``output`` a new one is made in the checkpoint folder.
+    """
+    output = output or fresh_dir(spark, "alert-corrections")
+    rows = corrections.alert_corrections(Tables(spark, source), first, last, digest_hour, threshold)
+    return outputs.replace_days(rows.withColumnRenamed("kind", "alert"), output, "alert_corrections", first, last).withColumnRenamed("alert", "kind").select(rows.columns)
+
+
+def reports_as_sent(
+    spark: SparkSession, source: str, first=dt.date(2025, 7, 1), last=DEFAULT_AS_OF, run_hour: int = 0, store: str | None = None
+) -> DataFrame:
+    """The rate and volume reports of past days as they stood when they were made, brought up to date in their store.
+
+    Without a ``store`` a new one is made in the checkpoint folder.
+    """
+    store = store or fresh_dir(spark, "reports")
+    corrections.keep_reports(Tables(spark, source), store, first, last, run_hour)
+    return corrections.read_reports(spark, store, first, last)
+
+
 def spike_streaks(
     spark: SparkSession, source: str, first=dt.date(2026, 1, 1), last=DEFAULT_AS_OF, threshold: float = 50
 ) -> DataFrame:
@@ -349,6 +374,30 @@ def runner_feed_health(spark: SparkSession, source: str) -> DataFrame:
     return feed.runner_feed_health(feed.parse_feed(Tables(spark, source).feed))
 
 
+def catch_up_alerts(
+    spark: SparkSession, source: str, first=dt.date(2026, 6, 15), last=dt.date(2026, 7, 1), env: str = "PROD", links: Links = Links(), threshold: float = 50, work: str | None = None
+) -> DataFrame:
+    """Loads the waiting runner messages and writes the alerts of the days that were missed; returns their messages.
+
+    The history, the quarantine and the outbox lie in the folder ``work``; a new
+    one is made in the checkpoint folder, and starts with the stored results.
+    """
+    t = Tables(spark, source)
+    if work is None:
+        work = fresh_dir(spark, "catch-up")
+        outputs.load_history(f"{work}/history", f"{work}/quarantine", stored=t.results)
+    outputs.catch_up(t, f"{work}/history", f"{work}/quarantine", f"{work}/outbox", first, last, run=str(last), env=env, links=links, threshold=threshold)
+    return outputs.read_outbox(spark, f"{work}/outbox", first, last)
+
+
+def compact_result_loads(spark: SparkSession, source: str) -> DataFrame:
+    """Stores the results as one load per day, merges the loads, and reports what the table then holds of each run day."""
+    path = fresh_dir(spark, "result-loads")
+    write_loads(Tables(spark, source).results, path, F.concat(F.lit("day-"), F.to_date("loaded_at")))
+    merge_loads(spark, path)
+    return loads_by_day(read_loads(spark, path))
+
+
 # Learned baselines
 
 

@@ -22,7 +22,7 @@ from vigil.operators import messages as msg
 from vigil.operators import rate as rt
 from vigil.operators import routing
 from vigil.operators import volume as vol
-from vigil.operators.baselines import baselines_at, rule_day_sums
+from vigil.operators.baselines import baselines_at, first_report, rule_day_sums
 from vigil.operators.render import Links
 from vigil.operators.runs import current_runs, history_between
 from vigil.sources.tables import Tables
@@ -48,13 +48,18 @@ class _Reports:
     def __init__(self, t: Tables, a: dt.date, b: dt.date):
         self.t, self.a, self.b = t, a, b
         self.current = current_runs(t.results_between(a - DAY, b - DAY), a, b)
+        if t.report_hour is not None:
+            self.current = self.current.where(first_report(t.report_hour) <= F.col("as_of"))
         self._baselines = None
 
     @property
     def sums(self) -> DataFrame:
         """Daily sums per rule over the half-year before the first report day, through yesterday of the last."""
         start, end = baseline_periods(self.a).biannual_start, self.b - DAY
-        return rule_day_sums(history_between(self.t.results_between(start, end), start, end))
+        if self.t.sums is None:
+            return rule_day_sums(history_between(self.t.results_between(start, end), start, end), self.t.report_hour)
+        stored = self.t.sums.where(F.col("day").between(F.lit(start), F.lit(end)))
+        return stored if self.t.report_hour is not None else stored.withColumn("known", F.date_add("day", 1))
 
     @property
     def baselines(self) -> DataFrame:
@@ -70,9 +75,14 @@ class _Reports:
         return self._baselines
 
     def share(self) -> None:
-        """Read yesterday's runs, the catalogue and the owners once for all analyses that follow."""
+        """Read the catalogue, the owners and yesterday's runs once for all analyses that follow.
+
+        The runs of a longer range are left where they are: reading a few of
+        their columns again costs less than writing all of them out.
+        """
         ensure_checkpoint_dir(self.t.spark)
-        self.current = self.current.checkpoint()
+        if self.a == self.b:
+            self.current = self.current.checkpoint()
         self.t.keep("rule_metadata", "data_owners")
 
 

@@ -25,7 +25,8 @@ from vigil.operators import feed as fd
 from vigil.operators.render import Links
 from vigil.plans import monitor
 from vigil.sources.outbox import done_days, mark_done, path_exists, write_days, write_outbox
-from vigil.sources.results import write_results
+from vigil.sources.results import read_loads, write_results
+from vigil.sources.schemas import OUTBOX, RULE_RESULTS
 from vigil.sources.tables import Tables
 
 KINDS = ("digest", "rate_spike", "volume_spike")
@@ -105,6 +106,20 @@ def backfill(
     return todo
 
 
+def replace_days(rows: DataFrame, output: str, kind: str, first, last) -> DataFrame:
+    """Replace the partitions of all days in [first, last] with rows that carry ``as_of``, and read them back."""
+    spark = rows.sparkSession
+    write_days(rows.repartition("as_of"), output, kind, date_range(first, last))
+    stored = spark.read.schema(rows.schema).parquet(f"{output}/kind={kind}")
+    return stored.where(F.col("as_of").between(F.lit(to_date(first)), F.lit(to_date(last))))
+
+
+def read_outbox(spark: SparkSession, outbox: str, first, last) -> DataFrame:
+    """All alert messages stored for the report days [first, last]."""
+    days = F.col("as_of").between(F.lit(to_date(first)), F.lit(to_date(last)))
+    return spark.read.schema(OUTBOX).parquet(outbox).where(F.col("kind").isin(*KINDS) & days).select(OUTBOX.names)
+
+
 def outbox_by_day(spark: SparkSession, outbox: str, kind: str, first, last) -> DataFrame:
     """What an outbox holds of one kind: per day its messages, their findings and subjects, and how many reach nobody."""
     stored = spark.read.schema("subject string, recipients array<string>, row_count bigint, as_of date").parquet(f"{outbox}/kind={kind}")
@@ -155,7 +170,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, results_path: str, quarantin
         .agg(F.min("received_at").alias("loaded_at"), *[F.any_value(c).alias(c) for c in values])
     )
     if path_exists(spark, results_path):
-        known = spark.read.schema("payload_key string, run_day date").parquet(results_path)
+        known = spark.read.schema("payload_key string, run_day date").parquet(results_path).where("payload_key is not null")
         known = known.where(F.col("run_day").isNull() | F.col("run_day").between(F.lit(window[2]), F.lit(window[3])))
         new_rows = new_rows.join(known.select("payload_key"), "payload_key", "left_anti")
     new_rows = new_rows.cache()
@@ -172,3 +187,49 @@ def load_feed(spark: SparkSession, feed: DataFrame, results_path: str, quarantin
     for df in (new_rows, bad, parsed):
         df.unpersist()
     return counts
+
+
+def load_history(history: str, quarantine: str, stored: DataFrame | None = None, feed: DataFrame | None = None, measurements: DataFrame | None = None) -> None:
+    """Bring stored results, runner messages and profiled measurements into one table of loads.
+
+    Each source has loads of its own, so they can come in any order, and one
+    that is loaded again replaces or repeats nothing of the others.  Invalid
+    messages go to quarantine.
+    """
+    if stored is not None:
+        write_results(stored, history, "stored")
+    if measurements is not None:
+        write_measurements(measurements, history, "profiler")
+    if feed is not None:
+        load_feed(feed.sparkSession, feed, history, quarantine)
+
+
+def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """The rows of ``load_history`` with the source that each came from."""
+    source = F.regexp_extract("brought_by", "^[a-z]+", 0)
+    return read_loads(spark, history).select(source.alias("source"), "run_day", *RULE_RESULTS.names)
+
+
+def catch_up(
+    t: Tables, history: str, quarantine: str, outbox: str, first, last, run: str, env: str = "DEV", links: Links = Links(), threshold: float = 50
+) -> list[dt.date]:
+    """Load the waiting runner messages into ``history``, then write all alerts of the report days [first, last].
+
+    ``t`` gives the feed, the catalogue and the owners.  ``run`` names the
+    catch-up.  Days are logged under that name once all their messages are
+    written, so after a stop the same call goes on where it ended, and days
+    written before the messages were loaded are written again.  Returns the
+    days written by this call.
+    """
+    spark = t.spark
+    load_feed(spark, t.feed, history, quarantine)
+    progress = f"catch-up-{run}"
+    done = done_days(spark, outbox, progress)
+    todo = [d for d in date_range(first, last) if d not in done]
+    for chunk in _chunks(todo, 31):
+        loaded = Tables(spark, results=read_loads(spark, history), metadata=t.metadata, owners=t.owners)
+        messages = monitor.daily_alert_outbox(loaded, chunk[0], chunk[-1], env=env, links=links, threshold=threshold).checkpoint()
+        for kind in KINDS:
+            write_days(messages.where(F.col("kind") == kind), outbox, kind, chunk)
+        mark_done(spark, outbox, progress, chunk)
+    return todo

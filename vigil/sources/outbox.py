@@ -38,8 +38,8 @@ def write_days(df: DataFrame, path: str, kind: str, days: list[dt.date]) -> None
     """Replace the partitions of many days in one job, clearing days without rows.
 
     Days with rows are written with dynamic partition overwrite, which replaces
-    only the partitions present in the data.  Days without rows are then
-    written as empty partitions, so a rerun of a range leaves no stale day.
+    only the partitions present in the data.  Partitions that exist for days
+    without rows are then emptied, so a rerun of a range leaves no stale day.
     """
     written = Observation()
     rows = (df.drop("kind") if "kind" in df.columns else df).observe(written, F.collect_set("as_of").alias("days"))
@@ -52,7 +52,7 @@ def write_days(df: DataFrame, path: str, kind: str, days: list[dt.date]) -> None
     present = set(written.get["days"])
     empty = df.sparkSession.createDataFrame([], df.drop("kind", "as_of").schema)
     for day in days:
-        if day not in present:
+        if day not in present and path_exists(df.sparkSession, partition_path(path, kind, day)):
             empty.write.mode("overwrite").parquet(partition_path(path, kind, day))
 
 

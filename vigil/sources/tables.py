@@ -8,6 +8,7 @@ cannot be widened safely raises instead of yielding wrong results later.
 
 from __future__ import annotations
 
+import copy
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.periods import to_date
+from vigil.sources.results import visible
 from vigil.sources.schemas import DATA_OWNERS, RESULT_FEED, RULE_METADATA, RULE_RESULTS, TABLE_SCHEMAS
 
 # Source types that widen to the declared type without loss.
@@ -27,6 +29,10 @@ _SAFE_WIDENING = {
 }
 
 
+#: Folders that results are laid out in; see ``sources.results``.
+LOAD_COLUMNS = {"load_id", "run_day"}
+
+
 class SchemaMismatch(ValueError):
     """A table does not carry the columns or types the monitor relies on."""
 
@@ -38,7 +44,9 @@ def table_path(source: str, name: str) -> str:
 def _load(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith("catalog:"):
         return spark.read.table(f"{source[len('catalog:'):]}.{name}")
-    return spark.read.parquet(table_path(source, name))
+    path = table_path(source, name)
+    stored = spark.read.parquet(path)
+    return stored.where(visible(spark, path)) if LOAD_COLUMNS <= set(stored.columns) else stored
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
@@ -76,7 +84,7 @@ def results_of_days(stored: DataFrame, first=None, last=None) -> DataFrame:
     have to be selected by their time.  Rows without a run time lie in a folder
     of their own, which only the whole table includes.
     """
-    if first is not None and {"load_id", "run_day"} <= set(stored.columns) and isinstance(stored.schema["run_day"].dataType, T.DateType):
+    if first is not None and LOAD_COLUMNS <= set(stored.columns) and isinstance(stored.schema["run_day"].dataType, T.DateType):
         stored = stored.where(F.col("run_day").between(F.lit(to_date(first)), F.lit(to_date(last))))
     return conform(stored, RULE_RESULTS, "rule_results")
 
@@ -102,7 +110,16 @@ def read_result_feed(spark: SparkSession, source: str) -> DataFrame:
 
 
 class Tables:
-    """The three monitor tables of one source, each read once per run."""
+    """The three monitor tables of one source, each read once per run.
+
+    ``sums`` may hold stored daily sums of the results (see
+    ``operators.baselines.rule_day_sums``), which baselines are then made from
+    instead of the results themselves.  With a ``report_hour``, every report
+    knows only the results that were loaded before that hour of its day.
+    """
+
+    sums: DataFrame | None = None
+    report_hour: int | None = None
 
     def __init__(self, spark: SparkSession, source: str | None = None, **frames: DataFrame):
         self.spark = spark
@@ -133,6 +150,13 @@ class Tables:
             self._stored = _load(self.spark, self.source, "rule_results")
         return results_of_days(self._stored, first, last)
 
+    def as_sent(self, hour: int) -> Tables:
+        """The same tables for reports that were made at ``hour`` o'clock of their day."""
+        then = copy.copy(self)
+        then.__dict__.pop("_reports", None)
+        then.report_hour = hour
+        return then
+
     def keep(self, *names: str) -> None:
         """Read tables now and write them to the checkpoint folder, for analyses that use them several times."""
         for name in names:
