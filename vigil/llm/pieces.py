@@ -137,7 +137,7 @@ class PieceEncoder:
         spec.precompiled_charsmap = b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         plain = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.cache = UnitCache(lambda units: plain.encode(units, num_threads=1))
+        self.cache = UnitCache(lambda units: plain.encode(units, num_threads=1), limit=400_000)
 
     def normalized(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Normalised bytes of all texts, the texts' borders in them, and each byte's source in its text."""
@@ -180,29 +180,33 @@ class PieceEncoder:
 _encoders: dict[bytes, PieceEncoder] = {}
 
 
-def encode_pieces(docs: DataFrame, model_file: str, *, text_col: str = "text", decoded: bool = False) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, *, text_col: str = "text", decoded: bool = False, spans: bool = True, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``piece_ids``, ``piece_starts`` and ``piece_ends`` of every whole text.
 
     Ids end with the model's end id.  Starts and ends are byte offsets in the
-    text's UTF-8 form; a piece of a replaced prefix starts where the prefix does.  ``decoded`` adds ``decoded_text``, what the ids decode
-    to.  A null or empty text has the end id alone.  Columns of ``docs`` with
-    these names are replaced; everything else is passed on unchanged.
+    text's UTF-8 form; a piece of a replaced prefix starts where the prefix does.
+    They are left out without ``spans``.  ``decoded`` adds ``decoded_text``, what
+    the ids decode to.  A null or empty text has the end id alone.  Columns of
+    ``docs`` with these names are replaced; everything else is passed on
+    unchanged, the text only if ``keep_text`` is set.
     """
     with open(model_file, "rb") as file:
         model = file.read()  # about half a megabyte, sent with the tasks
-    added = {"piece_ids": "array<int>", "piece_starts": "array<int>", "piece_ends": "array<int>"} | ({"decoded_text": "string"} if decoded else {})
-    kept = docs.drop(*added)
-    rows = kept.select(F.struct(*[kept[f"`{c}`"] for c in kept.columns]).alias("row"), kept[f"`{text_col}`"].cast("string").alias("text"))
+    lists = ["piece_ids", "piece_starts", "piece_ends"][: 3 if spans else 1]
+    added = dict.fromkeys(lists, "array<int>") | ({"decoded_text": "string"} if decoded else {})
+    kept = [c for c in docs.columns if c not in added and (keep_text or c != text_col)]
+    row = F.struct(*[docs[f"`{c}`"] for c in kept]) if kept else F.struct(F.lit(None).alias("none"))
+    rows = docs.select(row.alias("row"), docs[f"`{text_col}`"].cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model not in _encoders:
             _encoders[model] = PieceEncoder(model)
         encoder = _encoders[model]
-        for batch in portions(batches, 1, 4 << 20):
+        for batch in portions(batches, 1, 1 << 20):
             *parts, bounds = encoder.encode(batch.column(1))
-            lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), part.astype(np.int32)) for part in parts]
-            texts = [pa.array(encoder.decode(lists[0].to_pylist()) if batch.num_rows else [], pa.string())] if decoded else []
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists, *texts], ["row", *added])
+            found = [pa.ListArray.from_arrays(bounds.astype(np.int32), part.astype(np.int32)) for part in parts[: len(lists)]]
+            texts = [pa.array(encoder.decode(found[0].to_pylist()) if batch.num_rows else [], pa.string())] if decoded else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found, *texts], ["row", *added])
 
     schema = extended(rows.select("row").schema, ", ".join(f"{name} {kind}" for name, kind in added.items()))
-    return rows.mapInArrow(run, schema).select("row.*", *added)
+    return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in kept], *added)

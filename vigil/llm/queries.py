@@ -117,7 +117,7 @@ def document_token_records(spark: SparkSession, source: str) -> DataFrame:
 def document_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Digests of every document's piece ids and of the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(table(spark, source, "documents").select("doc_id", "text"), model, decoded=True)
+    encoded = encode_pieces(table(spark, source, "documents").select("doc_id", "text"), model, decoded=True, spans=False, keep_text=False)
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return encoded.select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), digest(F.array_join("piece_ids", " ")).alias("ids_sha256"),
