@@ -21,14 +21,29 @@ from vigil.llm.toxicity import fit_toxicity, score_toxicity
 from vigil.streaming.scratch import ensure_checkpoint_dir, fresh_dir
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the table does not have."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents that a classifier trained on all toxicity labels does not reject."""
+    """Documents that a classifier trained on all toxicity labels does not reject.
+
+    Every row is judged by its own text; null and empty texts stay.
+    """
+    score = unused(docs, "toxicity")
     model = fit_toxicity(docs, table(spark, source, "labels"))
-    return score_toxicity(docs, model, score_col="toxicity_score").where(F.col("toxicity_score") < TOXIC).select(docs.columns)
+    return score_toxicity(docs, model, score_col=score).where(F.col(score) < TOXIC).select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents that a classifier trained on all quality labels does not reject."""
+    """Documents that a classifier trained on all quality labels does not reject.
+
+    Rows that share an id are one document, which goes if any of their texts is
+    poor.  Rows without an id stay.
+    """
     ensure_checkpoint_dir(spark)
     described = document_statistics(docs).checkpoint()
     model = fit_quality(described, table(spark, source, "labels"))
@@ -37,21 +52,25 @@ def drop_poor(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """One document of every group that shares four fifths of its runs of five words."""
+    """One document of every group that shares four fifths of its runs of five words.
+
+    The document with the smallest id stays, with all rows that have this id.
+    Documents without a word and rows without an id are nobody's copy and stay.
+    """
     extra = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents without any benchmark item."""
-    found = find_benchmark_items(docs, table(spark, source, "benchmark"), found_col="leaked_items")
-    return found.where(F.size("leaked_items") == 0).select(docs.columns)
+    """Documents without any benchmark item; every row is judged by its own text."""
+    found = unused(docs, "benchmark_items")
+    return find_benchmark_items(docs, table(spark, source, "benchmark"), found_col=found).where(F.size(found) == 0).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Piece ids of every document, with the byte span of each piece."""
+    """Piece ids of every row's text, with the byte span of each piece; an empty text has the end id alone."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs.select("doc_id", "text"), model).drop("text")
+    return encode_pieces(docs.select("doc_id", "text"), model, keep_text=False)
 
 
 STAGES = [
