@@ -28,7 +28,8 @@ a group of copies costs one row per copy however large it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,28 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.withColumn("component", F.coalesce("component", "id"))
 
 
+def removing_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets Spark delete the shuffle files of each step once the step is written to the checkpoint folder.
+
+    By default they stay until the driver collects garbage, and a search of many
+    passes over many partitions leaves tens of thousands of them by then.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @functools.wraps(job)
+    def run(docs: DataFrame, **options) -> DataFrame:
+        conf = docs.sparkSession.conf
+        before = conf.get(setting)
+        conf.set(setting, "true")
+        try:
+            return job(docs, **options)
+        finally:
+            conf.set(setting, before)
+
+    return run
+
+
+@removing_shuffles
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
