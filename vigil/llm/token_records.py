@@ -175,5 +175,6 @@ def read_token_records(manifest: DataFrame, *, id_col: str = "doc_id") -> DataFr
                             start += len(tokens[-1])
                         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(tokens, pa.list_(pa.int32()))], [id_col, "start", "token_ids"])
 
-    spread = files.select("path", "width", "start").repartition("path")
+    # With a number, so that adaptive execution does not put the few small rows, and all reading, in one task.
+    spread = files.select("path", "width", "start").repartition(max(1, manifest.count()))
     return spread.mapInArrow(read, f"`{id_col}` long, start long, token_ids array<int>")
