@@ -316,14 +316,16 @@ def baseline_coverage(spark: SparkSession, source: str, first=dt.date(2025, 1, 2
 
 
 def digest_history_outbox(
-    spark: SparkSession, source: str, first=dt.date(2025, 1, 2), last=DEFAULT_AS_OF, env: str = "PROD", links: Links = Links(), outbox: str | None = None
+    spark: SparkSession, source: str, first=dt.date(2025, 1, 2), last=DEFAULT_AS_OF, env: str = "PROD", links: Links = Links(), outbox: str | None = None, rerun: bool = True
 ) -> DataFrame:
     """Writes the digest messages of a date range to an outbox and reports what it then holds for each day.
 
-    Without an ``outbox`` a new one is made in the checkpoint folder.
+    Without an ``outbox`` a new one is made in the checkpoint folder.  ``rerun``
+    replaces days that are there already, for example after late results;
+    without it only missing days are written.
     """
     outbox = outbox or fresh_dir(spark, "digest-history")
-    outputs.backfill(spark, source, outbox, "digest", first, last, chunk_days=183, env=env, links=links, rerun=True)
+    outputs.backfill(spark, source, outbox, "digest", first, last, chunk_days=183, env=env, links=links, rerun=rerun)
     return outputs.outbox_by_day(spark, outbox, "digest", first, last)
 
 
