@@ -93,7 +93,7 @@ def _encoder(tokenizer_file: str, special_tokens: bool) -> UnitCache:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = not special_tokens
         _encoders[key] = UnitCache(
-            lambda units: (e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False))
+            lambda units: (e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)), limit=400_000
         )
     return _encoders[key]
 
@@ -119,7 +119,7 @@ def write_token_records(
         store, root = open_store(folder)
         name = f"{root}/{uuid.uuid4().hex}"
         offsets, at, tokens, first, out = [], 0, 0, None, None
-        for batch in portions(batches, 1):
+        for batch in portions(batches, 1, 1 << 20):
             if not batch.num_rows:
                 continue
             if out is None:
