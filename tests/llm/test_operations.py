@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from vigil.llm.contamination import find_benchmark_items, passage_distance
-from vigil.llm.metric_tree import top_inner_products
+from vigil.llm.metric_tree import MetricTree, top_inner_products
 from vigil.llm.near_duplicates import near_duplicates
 from vigil.llm.ngram_model import score_texts
 from vigil.llm.pieces import Normalizer, character_map, encode_pieces
@@ -179,6 +179,17 @@ def test_top_inner_products_against_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("spread", [2, 200])
+def test_metric_tree_with_inner_pages_against_brute_force(spread):
+    rng = np.random.default_rng(4)
+    vectors = (rng.integers(-100, 100, (12, 8))[rng.integers(0, 12, 4000)] + rng.integers(-spread, spread + 1, (4000, 8))).astype(float)
+    ids = rng.permutation(4000)
+    found = MetricTree(vectors, ids).search(vectors[::40], ids[::40], 5)
+    for row, scores in enumerate(vectors[::40] @ vectors.T):
+        best = [i for i in np.lexsort((ids, -scores)) if i != 40 * row][:5]
+        assert found.ids[row].tolist() == ids[best].tolist() and found.scores[row].tolist() == scores[best].tolist()
+
+
 @pytest.mark.parametrize("special_tokens", [False, True])
 def test_token_records_round_trip(spark, docs, special_tokens):
     from tokenizers import Tokenizer
