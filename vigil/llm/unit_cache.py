@@ -41,7 +41,9 @@ class UnitCache:
         ``data`` holds the texts' bytes, ``offsets`` their borders, ``starts``
         the places inside texts where a unit begins.
         """
-        starts = np.union1d(starts, offsets[:-1][np.diff(offsets) > 0])
+        begins = np.zeros(len(data) + 1, bool)
+        begins[starts] = begins[offsets[:-1]] = True
+        starts = np.flatnonzero(begins[:-1])
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
