@@ -18,7 +18,7 @@ from vigil.llm.words import run_hashes
 class UnitCache:
     """Ids of units (a word with the blanks before it), by the hash of their bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 700_000):
         self.encode, self.limit = encode, limit
         self.forget()
 
