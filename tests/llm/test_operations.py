@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from vigil.llm import queries
 from vigil.llm.contamination import find_benchmark_items, passage_distance
 from vigil.llm.metric_tree import MetricTree, top_inner_products
 from vigil.llm.near_duplicates import near_duplicates
@@ -88,6 +90,16 @@ def test_shards_are_exact_and_complete(docs):
     assert shuffled_shards(docs.limit(0), 4).count() == 0
 
 
+def test_whole_documents_are_shuffled_into_shards(spark, tmp_path, monkeypatch):
+    rows = [(i, t, "en") for i, t in enumerate(["", None, "two words", "Grün", "two words"] * 5)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    moved = []
+    monkeypatch.setattr(queries, "shuffled_shards", lambda docs, *args, **more: moved.append(docs) or shuffled_shards(docs, *args, **more))
+    found = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in queries.shuffled_document_shards(spark, str(tmp_path)).collect()}
+    assert found == {i: (len(utf8 := (t or "").encode()) + 1, zlib.crc32(utf8)) for i, t, _ in rows}
+    assert moved[0].columns == ["doc_id", "text", "lang"]
+
+
 def test_dealing_is_hypergeometric(monkeypatch):
     rng = np.random.default_rng(1)
     monkeypatch.setattr("vigil.llm.shards.LARGE", 0)

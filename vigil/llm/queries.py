@@ -45,11 +45,16 @@ def fold(folds: int) -> F.Column:
 
 
 def shuffled_document_shards(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's place after a uniform shuffle into eight shards of equal row counts."""
+    """Every document's place after a uniform shuffle of the whole documents into eight shards of equal row counts.
+
+    Sizes and checksums are those of the texts that arrive in the shards.
+    """
+    placed = shuffled_shards(table(spark, source, "documents"), 8, seed=1)
     utf8 = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = table(spark, source, "documents").select("doc_id", (F.length(utf8) + 1).cast("long").alias("size"), F.crc32(utf8).alias("text_crc32"))
-    placed = shuffled_shards(rows, 8, seed=1)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select(
+        "doc_id", (F.length(utf8) + 1).cast("long").alias("size"), F.crc32(utf8).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def document_language_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -93,7 +93,7 @@ def block_layout(total: int, n_shards: int, block_rows: int) -> tuple[np.ndarray
     return np.array(shards, np.int32), np.array(firsts, np.int64), np.array(sizes, np.int64)
 
 
-def shuffled_shards(rows: DataFrame, n_shards: int, *, seed: int = 0, block_rows: int = 250_000) -> DataFrame:
+def shuffled_shards(rows: DataFrame, n_shards: int, *, seed: int = 0, block_rows: int = 10_000) -> DataFrame:
     """All rows with their ``shard`` (from 0) and ``slot`` in it (from 0, without gaps).
 
     Every order of the rows is equally likely, repeated rows included, and
