@@ -16,7 +16,7 @@ from vigil.llm import queries
 from vigil.llm.contamination import find_benchmark_items, passage_distance
 from vigil.llm.metric_tree import MetricTree, top_inner_products
 from vigil.llm.near_duplicates import near_duplicates
-from vigil.llm.ngram_model import score_texts
+from vigil.llm.ngram_model import LEVELS, build_filter, score_texts
 from vigil.llm.pieces import Normalizer, character_map, encode_pieces
 from vigil.llm.preferences import preference_examples
 from vigil.llm.quality import document_statistics, fit_quality, score_quality
@@ -127,6 +127,20 @@ def test_language_model_scores_do_not_depend_on_the_block_size(docs):
     assert parts == whole
 
 
+def test_each_gram_is_answered_by_one_file_of_the_filter(spark):
+    """Files are written side by side; asking one of them is as good as asking the whole filter."""
+    texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(500) for _ in range(1 + i % 7)),)], "text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stored = build_filter(texts, 64, fresh_dir(spark, "grams"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    grams = word_hashes(pa.array([" ".join(f"w{i}" for i in range(500))]))[0]
+    whole = stored.load(*range(len(stored.files))).levels(grams)
+    assert len(stored.files) > 1 and (whole >= np.searchsorted(LEVELS, 1 + np.arange(500) % 7, "right")).all()
+    order, files = stored.by_file(grams)
+    apart = [stored.load(i).levels(grams[order][files == i]) for i in range(len(stored.files))]
+    assert np.array_equal(np.concatenate(apart), whole[order])
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(4)
     plain_ = lambda: " ".join(rng.choices(["river", "stone", "house", "light", "green", "walks", "over"], k=80))
