@@ -9,6 +9,7 @@ import re
 import pytest
 
 from vigil.plans import jobs
+from vigil.streaming.alerts import DAILY_SCHEMA, arrival_baselines
 
 
 def plan_text(df) -> str:
@@ -60,3 +61,12 @@ def test_small_catalogue_joins_become_broadcasts_at_run_time(spark, sf001):
     with contextlib.redirect_stdout(buf):
         df.explain("extended")
     assert "strategy=broadcast" not in buf.getvalue()
+
+
+def test_arriving_runs_are_dealt_out_once(spark):
+    """The rows that a run is spread over, one for each calendar cell, never leave their task."""
+    runs = spark.range(3).selectExpr(
+        "id as rule_id", "id as run_id", "date'2026-06-12' as as_of", "date'2026-06-11' as run_date", "timestamp_ntz'2026-06-11 08:00:00' as loaded_at", "1.5D as col_invld_pct"
+    )
+    text = plan_text(arrival_baselines(runs, spark.createDataFrame([], DAILY_SCHEMA)))
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1

@@ -33,35 +33,24 @@ def table_details(metadata: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def period_sums(daily: DataFrame, value: str) -> DataFrame:
-    """Sums and counts of ``value`` per rule and calendar cell.
+def day_cells(day: Column) -> list[Column]:
+    """The calendar cells that a day belongs to: its Sunday week (kind 'w') and its month (kind 'm').
 
-    Cells are Sunday weeks (kind 'w') and calendar months (kind 'm'), keyed by
-    their first day.  Any baseline period is a union of such cells.
+    Cells are keyed by their first day.  Any baseline period is a union of such cells.
     """
-    s, n = f"{value}_sum", f"{value}_n"
-    day = F.col("day")
-    cells = F.array(
+    return [
         F.struct(F.lit("w").alias("kind"), col_week_start(day).alias("start")),
         F.struct(F.lit("m").alias("kind"), col_month_start(day).alias("start")),
-    )
-    # Each day feeds its week and its month; one aggregation builds both kinds.
-    return (
-        daily.select("rule_id", F.col(s).alias("_s"), F.col(n).alias("_n"), F.inline(cells))
-        .groupBy("rule_id", "kind", "start")
-        .agg(F.sum("_s").alias("s"), F.sum("_n").alias("n"))
-    )
+    ]
 
 
-def baseline_cells(keys: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Each key expanded into its seven calendar cells: last week (k=0) and months k=1..6 back."""
-    a = F.col("as_of")
-    cells = [F.struct(F.lit("w").alias("kind"), col_prev_week_start(a).alias("start"), F.lit(0).alias("k"))]
-    cells += [
-        F.struct(F.lit("m").alias("kind"), F.add_months(col_month_start(a), -k).alias("start"), F.lit(k).alias("k"))
+def baseline_cells(as_of: Column) -> list[Column]:
+    """The seven calendar cells of a report day's baselines: last week (k=0) and months k=1..6 back."""
+    week = F.struct(F.lit("w").alias("kind"), col_prev_week_start(as_of).alias("start"), F.lit(0).alias("k"))
+    return [week] + [
+        F.struct(F.lit("m").alias("kind"), F.add_months(col_month_start(as_of), -k).alias("start"), F.lit(k).alias("k"))
         for k in range(1, 7)
     ]
-    return keys.select(*key_cols, F.inline(F.array(*cells)))
 
 
 def cell_means(joined: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -22,10 +22,11 @@ from vigil.operators import rate as rt
 from vigil.operators.aggregates import daily_rule_aggregates
 from vigil.sources.outbox import path_exists
 from vigil.functions.columns import parse_percent, run_day
-from vigil.functions.periods import col_month_start, col_week_start
 
 DAILY_SCHEMA = "rule_id bigint, day date, runs bigint, pct_sum double, pct_n bigint, tot_sum bigint, tot_n bigint"
 
+#: About how many runs of a batch one task compares with what came before.
+PART_RUNS = 200_000
 
 _SUMS = ("runs", "pct_sum", "pct_n", "tot_sum", "tot_n")
 
@@ -67,48 +68,30 @@ def arrival_baselines(runs: DataFrame, known_daily: DataFrame) -> DataFrame:
     """Baselines per run from earlier batches plus rows of this batch loaded before it.
 
     ``runs`` holds the batch's rows with ``run_id``, ``as_of`` and ``run_date``.
+    Runs and earlier sums are dealt out by rule once, in as many parts as the
+    batch needs; only then is each run spread over its calendar cells.
     """
-    keyed = runs.where(F.col("rule_id").isNotNull())
-    run_cells = rt.baseline_cells(keyed.select("run_id", "rule_id", "as_of", "loaded_at"), ["run_id", "rule_id", "as_of", "loaded_at"])
-    pct = parse_percent()
-    day = F.col("run_date")
-    hist_cells = keyed.where(pct.isNotNull()).select(
-        "rule_id",
-        "loaded_at",
-        pct.alias("v"),
-        F.inline(
-            F.array(
-                F.struct(F.lit("w").alias("kind"), col_week_start(day).alias("start")),
-                F.struct(F.lit("m").alias("kind"), col_month_start(day).alias("start")),
-            )
-        ),
+    spark, pct = runs.sparkSession, parse_percent()
+    arrived = runs.where(F.col("rule_id").isNotNull()).select(
+        "rule_id", "run_id", "as_of", "loaded_at", F.col("run_date").alias("day"), pct.alias("s"), pct.isNotNull().cast("bigint").alias("n")
     )
-    both = hist_cells.select(
-        "rule_id", "kind", "start", "loaded_at", F.col("v").alias("s"), F.lit(1).alias("n"), F.lit(0).alias("is_run"),
-        F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("int").alias("k"), F.lit(None).cast("date").alias("as_of"),
-    ).unionByName(
-        run_cells.select(
-            "rule_id", "kind", "start", "loaded_at", F.lit(0.0).alias("s"), F.lit(0).alias("n"), F.lit(1).alias("is_run"),
-            "run_id", "k", "as_of",
-        )
+    known = known_daily.select("rule_id", "day", F.col("pct_sum").alias("s"), F.col("pct_n").alias("n"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), runs.count() // PART_RUNS + 1)
+    rows = arrived.unionByName(known, allowMissingColumns=True).repartition(parts, "rule_id")
+    adds = [cell.withField("k", F.lit(None).cast("int")) for cell in rt.day_cells(F.col("day"))]
+    asks = rt.baseline_cells(F.col("as_of"))
+    cells = rows.select(
+        "rule_id", "run_id", "loaded_at", "s", "n", F.inline(F.when(F.col("run_id").isNull(), F.array(*adds)).otherwise(F.array(*adds, *asks)))
     )
-    # Runs sort before rows loaded at the same instant, so only strictly earlier rows count.
+    # Sums of earlier batches come first; runs ask before rows loaded at the same instant, so only strictly earlier rows count.
     w = (
         Window.partitionBy("rule_id", "kind", "start")
-        .orderBy("loaded_at", F.col("is_run").desc())
+        .orderBy(F.col("run_id").isNotNull(), "loaded_at", F.col("k").isNull())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    in_batch = both.select(
-        "*", F.coalesce(F.sum("s").over(w), F.lit(0.0)).alias("bs"), F.coalesce(F.sum("n").over(w), F.lit(0)).alias("bn")
-    ).where("is_run = 1")
-    known = rt.period_sums(known_daily, "pct").select("rule_id", "kind", "start", F.col("s").alias("ks"), F.col("n").alias("kn"))
-    joined = in_batch.join(known, ["rule_id", "kind", "start"], "left").select(
-        "run_id",
-        "k",
-        (F.col("bs") + F.coalesce("ks", F.lit(0.0))).alias("s"),
-        (F.col("bn") + F.coalesce("kn", F.lit(0))).alias("n"),
-    )
-    return rt.cell_means(joined, ["run_id"])
+    so_far = lambda c, none: F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col(c))).over(w), none).alias(c)
+    asked = cells.select("rule_id", "run_id", "k", so_far("s", F.lit(0.0)), so_far("n", F.lit(0))).where("k is not null")
+    return rt.cell_means(asked, ["rule_id", "run_id"])
 
 
 def start_rate_spike_alerts(
