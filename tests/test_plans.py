@@ -8,7 +8,9 @@ import re
 
 import pytest
 
-from vigil.plans import jobs
+from vigil.plans import jobs, monitor
+from vigil.session import small_tasks
+from vigil.sources.tables import Tables
 from vigil.streaming.alerts import DAILY_SCHEMA, arrival_baselines
 
 
@@ -70,3 +72,16 @@ def test_arriving_runs_are_dealt_out_once(spark):
     )
     text = plan_text(arrival_baselines(runs, spark.createDataFrame([], DAILY_SCHEMA)))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
+def test_baselines_are_made_in_small_tasks(spark, sf001, monkeypatch):
+    """Sums per rule and day take much memory for each byte read, so their tasks read less than others."""
+    size = lambda: int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b"))
+    usual, seen = size(), []
+    make = monitor.baselines_at
+    monkeypatch.setattr(monitor, "baselines_at", lambda *args: seen.append(size()) or make(*args))
+    monitor.rate_comparison(Tables(spark, sf001), "2026-06-12")
+    assert seen == [16 << 20] and size() == usual > seen[0]
+    with pytest.raises(ZeroDivisionError), small_tasks(spark):
+        1 / 0
+    assert size() == usual

@@ -25,6 +25,7 @@ from vigil.operators import volume as vol
 from vigil.operators.baselines import baselines_at, first_report, rule_day_sums
 from vigil.operators.render import Links
 from vigil.operators.runs import current_runs, history_between
+from vigil.session import small_tasks
 from vigil.sources.tables import Tables
 from vigil.streaming.scratch import ensure_checkpoint_dir
 
@@ -71,7 +72,8 @@ class _Reports:
         if self._baselines is None:
             ensure_checkpoint_dir(self.t.spark)
             ran = self.current.where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
-            self._baselines = baselines_at(self.sums, ran, self.a, self.b).checkpoint()
+            with small_tasks(self.t.spark):
+                self._baselines = baselines_at(self.sums, ran, self.a, self.b).checkpoint()
         return self._baselines
 
     def share(self) -> None:

@@ -22,6 +22,9 @@ partitioned by run day.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -46,3 +49,21 @@ def build_session(app: str = "vigil", master: str | None = None, **conf: str) ->
     for key, value in {**DEFAULTS, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, size: int = 16 << 20) -> Iterator[None]:
+    """Let tasks of the jobs run inside read about ``size`` bytes each, of files and of shuffled rows.
+
+    Sums per rule and day take many times the memory of the compressed rows
+    they are made from, so tasks of the usual 128 MB would need gigabytes.
+    """
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
