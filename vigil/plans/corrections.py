@@ -18,6 +18,7 @@ from vigil.operators.baselines import load_report, rule_day_sums
 from vigil.operators.rate import AVERAGES
 from vigil.operators.runs import history_between
 from vigil.plans import monitor
+from vigil.session import small_tasks
 from vigil.sources.outbox import done_days, mark_done, write_days
 from vigil.sources.tables import Tables
 from vigil.streaming.scratch import ensure_checkpoint_dir
@@ -65,7 +66,8 @@ def add_loads(t: Tables, store: str, last: dt.date, hour: int) -> list[dt.date]:
     days = [d for d in date_range(min(oldest, last), last) if d not in done] if oldest else []
     if days:
         rows = new.where(report.between(F.lit(days[0]), F.lit(last)))
-        write_days(rule_day_sums(rows, hour, report.alias("as_of")).repartition("as_of"), store, "sums", days)
+        with small_tasks(spark):
+            write_days(rule_day_sums(rows, hour, report.alias("as_of")).repartition("as_of"), store, "sums", days)
         mark_done(spark, store, "sums", days)
     return days
 
