@@ -85,3 +85,8 @@ def test_baselines_are_made_in_small_tasks(spark, sf001, monkeypatch):
     with pytest.raises(ZeroDivisionError), small_tasks(spark):
         1 / 0
     assert size() == usual
+
+
+def test_volume_baselines_are_made_at_once(spark, sf001):
+    """They are few rows; whoever uses them must not add up yesterday's runs again in tasks of any size."""
+    assert scans(plan_text(jobs.volume_report(spark, sf001)), "rule_results") == []
