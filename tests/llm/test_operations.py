@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from vigil.llm import near_duplicates as search
 from vigil.llm import queries
 from vigil.llm.contamination import find_benchmark_items, passage_distance
 from vigil.llm.metric_tree import MetricTree, top_inner_products
@@ -24,6 +25,7 @@ from vigil.llm.shards import deal, hypergeometric, shuffled_shards
 from vigil.llm.token_records import open_store, payload_at, read_token_records, write_token_records
 from vigil.llm.toxicity import fit_toxicity, score_toxicity
 from vigil.llm.words import word_hashes
+from vigil.operators import components
 from vigil.streaming.scratch import fresh_dir
 
 ODD = [None, "", "  \n", "one", "Größe  ½ 　 x y", "a <|endoftext|> b", "x" * 5000, "word " * 20000]
@@ -74,6 +76,27 @@ def test_near_duplicates_against_all_pairs(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_copies_are_gone_through_once(spark, monkeypatch):
+    """Links found later join groups, so they are as few as the different texts."""
+    word = lambda i: f"w{i}"
+    text = [" ".join(map(word, range(40))), " ".join(map(word, range(41))), " ".join(map(word, range(1, 42)))]
+    docs = spark.createDataFrame([(i, text[0] if i < 300 else text[i % 2 + 1]) for i in range(304)], "doc_id long, text string")
+    seen, stars = [], search.stars
+    monkeypatch.setattr(search, "stars", lambda links: seen.append(links.count()) or stars(links))
+    rows = near_duplicates(docs, shingle_words=2).collect()
+    assert {r["component_id"] for r in rows} == {0} and len(rows) == 304
+    assert len(seen) > 1 and max(seen[1:]) <= 3
+
+
+def test_finished_groups_are_left_as_they_are(spark, monkeypatch):
+    links = lambda *pairs: spark.createDataFrame(pairs, "a long, b long")
+    groups = lambda found: {tuple(r) for r in found.collect()}
+    assert groups(components.components(links((5, 1), (1, 3), (4, 3), (9, 8), (8, 9), (7, 7), (2, None)))) == {(1, 1), (3, 1), (4, 1), (5, 1), (8, 8), (9, 8)}
+    monkeypatch.setattr(components, "_star", None)
+    assert groups(components.components(links((2, 1), (3, 1), (3, 1), (5, 4)))) == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+    assert groups(components.components(links())) == set()
+
+
 def test_near_duplicates_inside_a_template_family(spark):
     """Of 60 pages from one template only two, 17 and 41, are similar enough: they share 80 of 100 words."""
     page = lambda i: " ".join([*(f"common{j}" for j in range(80)), *(f"own{i}x{j}" for j in range(10 if i in (17, 41) else 11))])

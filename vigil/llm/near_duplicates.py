@@ -23,7 +23,10 @@ of its shingles in each of ``PARITIES`` cells, and two documents differ in at
 least as many shingles as they do in parities.
 
 Documents with equal shingle sets are collapsed to one before any of this, so
-a group of copies costs one row per copy however large it is.
+a group of copies costs one row per copy however large it is.  From then on
+only groups are joined with groups: a link found between two documents becomes
+one between their groups, and the members of large groups are not gone through
+again with every pass.
 """
 
 from __future__ import annotations
@@ -36,8 +39,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.components import components
-from vigil.llm.words import mix, shingle_set, word_hashes
+from vigil.operators.components import stars
+from vigil.llm.words import mix, portions, shingle_set, word_hashes
 from vigil.streaming.scratch import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 4
@@ -45,7 +48,7 @@ BINS = BANDS * ROWS
 PARITIES = 1024
 #: For each try and bin, the bin to borrow from.
 PROBES = np.random.default_rng(20240607).integers(0, BINS, (4096, BINS))
-#: Most ids that are broadcast to pick texts; 8 bytes each. More are joined by a shuffle.
+#: Most ids that are broadcast to pick texts or rename groups; 8 bytes each. More are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
 
@@ -79,7 +82,7 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1):
             words, bounds = word_hashes(batch.column(1))
             counts, marks, keys, odd = [], [], [], []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
@@ -98,7 +101,7 @@ def _sketches(size: int):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1):
             words, bounds = word_hashes(batch.column(1))
             sets = [shingle_set(words[a:b], size).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
@@ -106,21 +109,37 @@ def _sets(size: int):
     return run
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>").checkpoint()
+def _few(ids: DataFrame, count: int) -> DataFrame:
+    """The same rows, to be broadcast unless there are too many."""
+    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+
+
+def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """Names for the groups that ``pairs`` join, if the documents' full shingle sets are similar enough; none if no pair is."""
+    count = pairs.count()
+    if not count:
+        return None
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = texts.join(_few(ids, 2 * count), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>").checkpoint()
     left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     both = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * both).select("a", "b")
+    found = pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * both)
+    names = stars(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    count = names.count()
+    return _few(names, count) if count else None
+
+
+def _pairs(rows: DataFrame, other: str, other_group: str) -> DataFrame:
+    """Distinct pairs of documents (a, b) with their groups (group_a, group_b), larger ids first in both."""
+    ends = {"a": F.greatest("id", other), "b": F.least("id", other), "group_a": F.greatest("component", other_group), "group_b": F.least("component", other_group)}
+    return rows.select(*[c.alias(name) for name, c in ends.items()]).distinct().checkpoint()
 
 
-def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets with the component that each is in so far."""
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    return placed.withColumn("component", F.coalesce("component", "id"))
+def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with each ``component`` that became part of another one named after that."""
+    names = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return rows.join(names, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
 
 
 def removing_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -162,67 +181,59 @@ def near_duplicates(
     texts = texts.where("id is not null")
     sketches = texts.mapInArrow(_sketches(shingle_words), "id long, n long, mark binary, keys array<long>, odd array<long>").checkpoint()
 
-    # Equal sets: everyone points to the smallest id.
+    # Equal sets: everyone belongs to the smallest id, which alone is compared with others.
     filled = sketches.where("n > 0")
-    leaders = filled.groupBy("n", "mark").agg(F.min("id").alias("leader"))
-    copies = filled.select("id", "n", "mark").join(leaders, ["n", "mark"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    links = copies.where("a > b").distinct().checkpoint()
+    leaders = filled.groupBy("n", "mark").agg(F.min(F.struct("id", "keys", "odd")).alias("first")).select("n", "mark", "first.*").checkpoint()
+    copies = filled.select(F.col("id").alias("a"), "n", "mark").join(leaders.select(F.col("id").alias("b"), "n", "mark"), ["n", "mark"])
+    copies = stars(copies.select("a", "b"))
+    copies = _few(copies, copies.count())
+    placed = lambda rows: rows.join(copies.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    alone = filled.join(leaders.select(F.col("leader").alias("id"), "n", "mark"), ["id", "n", "mark"], "left_semi")
-    members = alone.select("id", "n", F.explode("keys").alias("key")).distinct()
+    members = placed(leaders.select("id", "n", "keys")).select("id", "n", "component", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     buckets = members.join(shared, "key")
     weight = buckets.groupBy("id").agg(F.sum("size").alias("weight"))
-    buckets = buckets.select("key", "id", "n").join(weight, "id").checkpoint()
+    buckets = buckets.select("key", "id", "n", "component").join(weight, "id").checkpoint()
 
-    groups = components(links).checkpoint()
+    merged = []  # for each pass, the groups that became part of others
     while True:
-        placed = _placed(buckets, groups)
         rank = F.struct("weight", (-F.col("id")).alias("order"), "id", "n", "component")
-        centres = placed.groupBy("key").agg(
+        centres = buckets.groupBy("key").agg(
             F.max(rank).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")
         )
-        open_ = placed.join(centres.where("low < high"), "key").where("id != centre.id").checkpoint()
+        open_ = buckets.join(centres.where("low < high").select("key", "centre"), "key").where("id != centre.id").checkpoint()
         larger, smaller = F.greatest("n", "centre.n"), F.least("n", "centre.n")
-        pairs = open_.where("component != centre.component").where(100 * smaller >= percent * larger)
-        pairs = pairs.select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct().checkpoint()
-        found = _confirmed(texts, pairs, shingle_words, percent).checkpoint()
-        if found.isEmpty():
+        near = open_.where("component != centre.component").where(100 * smaller >= percent * larger)
+        names = _linked(texts, _pairs(near, "centre.id", "centre.component"), shingle_words, percent)
+        if names is None:
             break
-        links = links.unionByName(found)
-        groups = components(links).checkpoint()
-        buckets = open_.select("id", "key", "n", "weight")
+        merged.append(names)
+        buckets = _renamed(open_.drop("centre"), names)
 
     # Nobody left is linked with a centre; now the members are compared with each other.
-    rest = open_.select("key", "id", "n")
+    rest = open_.select("key", "id", "n", "component")
     most = rest.groupBy("key").count().agg(F.max("count")).first()[0] or 0
-    odd = filled.select("id", "odd").distinct()
     for step in reversed(range((most.bit_length() + 7) // 8)):
-        placed = _placed(rest, groups)
-        parts = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
+        parts = rest.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
         parts = parts.agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
         turn = F.pmod(F.xxhash64("id"), F.lit(256**step)) == 0
-        placed = placed.join(parts, "key").select("key", "id", "n", "component", "main", turn.alias("turn")).checkpoint()
-        if placed.isEmpty():
+        members = rest.join(parts, "key").select("key", "id", "n", "component", "main", turn.alias("turn")).checkpoint()
+        if members.isEmpty():
             break
-        sides = placed.join(odd.join(placed.select("id").distinct(), "id", "left_semi"), "id")
+        sides = members.join(leaders.select("id", "odd").join(members.select("id").distinct(), "id", "left_semi"), "id")
         # One side of every pair between two groups is outside the bucket's largest group.
         others = sides.where("component != main.component").select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component", "turn", "odd")])
         larger, smaller, total = F.greatest("n", "other_n"), F.least("n", "other_n"), F.col("n") + F.col("other_n")
         differ = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(PARITIES // 64)), F.lit(0))
         possible = (100 * smaller >= percent * larger) & ((100 + percent) * differ <= (100 - percent) * total)
-        pairs = sides.join(others, "key").where("component != other_component and (turn or other_turn)").where(possible)
-        pairs = pairs.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct().checkpoint()
-        rest = placed.where("not turn").select("key", "id", "n")
-        if pairs.isEmpty():
-            continue
-        found = _confirmed(texts, pairs, shingle_words, percent).checkpoint()
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = components(links).checkpoint()
-
-    named = sketches.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    component = F.coalesce("component", "id")
+        near = sides.join(others, "key").where("component != other_component and (turn or other_turn)").where(possible)
+        names = _linked(texts, _pairs(near, "other_id", "other_component"), shingle_words, percent)
+        rest = members.where("not turn").select("key", "id", "n", "component")
+        if names is not None:
+            merged.append(names)
+            rest = _renamed(rest, names)
+
+    named = functools.reduce(_renamed, merged, placed(sketches.select("id", "n")))
     return named.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept")
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
     )
