@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from vigil import session
 from vigil.plans import jobs, monitor
 from vigil.session import small_tasks
 from vigil.sources.tables import Tables
@@ -90,3 +91,23 @@ def test_baselines_are_made_in_small_tasks(spark, sf001, monkeypatch):
 def test_volume_baselines_are_made_at_once(spark, sf001):
     """They are few rows; whoever uses them must not add up yesterday's runs again in tasks of any size."""
     assert scans(plan_text(jobs.volume_report(spark, sf001)), "rule_results") == []
+
+
+def test_longer_histories_are_summed_up_in_more_tasks(spark, sf001, monkeypatch):
+    """With a fixed number of partitions each task's memory would grow with the history."""
+    partitions = lambda: int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual, seen = partitions(), []
+    make = monitor.baselines_at
+    monkeypatch.setattr(monitor, "baselines_at", lambda *args: seen.append(partitions()) or make(*args))
+    monkeypatch.setattr(session, "TASK_ROWS", 1000, raising=False)
+    tables = Tables(spark, sf001)
+    monitor.rate_comparison(tables, "2026-06-01", "2026-06-12")
+    days = tables.results.where("rule_run_dt >= '2025-12-01' and rule_run_dt < '2026-06-12'").count()
+    assert seen == [-(-days // 1000)] and seen[0] > usual == partitions()
+
+
+@pytest.mark.parametrize("name", ["rate_report_history"])
+def test_reports_of_a_range_are_made_at_once(spark, sf001, name):
+    """Whoever uses them must not go through all runs of the range again in tasks of any size."""
+    report = getattr(jobs, name)(spark, sf001, first="2026-06-01", last="2026-06-12")
+    assert scans(plan_text(report), "rule_results") == []

@@ -11,6 +11,8 @@ with the length of the history.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,12 @@ class _Reports:
             self.current = self.current.where(first_report(t.report_hour) <= F.col("as_of"))
         self._baselines = None
 
+    @functools.cached_property
+    def rows(self) -> int:
+        """How many results the reports of the range are made from."""
+        start, end = baseline_periods(self.a).biannual_start, self.b - DAY
+        return history_between(self.t.results_between(start, end), start, end).count()
+
     @property
     def sums(self) -> DataFrame:
         """Daily sums per rule over the half-year before the first report day, through yesterday of the last."""
@@ -72,7 +80,7 @@ class _Reports:
         if self._baselines is None:
             ensure_checkpoint_dir(self.t.spark)
             ran = self.current.where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
-            with small_tasks(self.t.spark):
+            with small_tasks(self.t.spark, self.rows):
                 self._baselines = baselines_at(self.sums, ran, self.a, self.b).checkpoint()
         return self._baselines
 
@@ -96,6 +104,24 @@ def _reports(t: Tables, first, last) -> _Reports:
     return cache[(a, b)]
 
 
+def at_once(t: Tables, first, last, make: Callable[[], DataFrame]) -> DataFrame:
+    """What ``make`` returns, written to the checkpoint folder now.
+
+    For results that are few rows but sum up all runs of a range: whoever uses
+    them must not do so again, in tasks that grow with the history.
+    """
+    rows = make()
+    ensure_checkpoint_dir(t.spark)
+    with small_tasks(t.spark, _reports(t, first, last).rows):
+        return rows.checkpoint()
+
+
+def _range_at_once(t: Tables, first, last, make: Callable[[], DataFrame]) -> DataFrame:
+    """The same for a range of report days; one day's runs are left to whoever uses them."""
+    r = _reports(t, first, last)
+    return at_once(t, first, last, make) if r.a < r.b else make()
+
+
 # Digest
 
 
@@ -142,7 +168,7 @@ def rate_comparison(t: Tables, first, last=None, threshold: float = 50, with_det
 
 
 def rate_report(t: Tables, first, last=None) -> DataFrame:
-    return rt.rate_rollup(rate_comparison(t, first, last))
+    return _range_at_once(t, first, last, lambda: rt.rate_rollup(rate_comparison(t, first, last)))
 
 
 def rate_spike_rules(t: Tables, first, last=None, threshold: float = 50) -> DataFrame:

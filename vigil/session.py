@@ -40,6 +40,9 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+#: Results that are summed up in one task.
+TASK_ROWS = 500_000
+
 
 def build_session(app: str = "vigil", master: str | None = None, **conf: str) -> SparkSession:
     """Get or create a session with the monitor's defaults; ``conf`` overrides them."""
@@ -52,16 +55,21 @@ def build_session(app: str = "vigil", master: str | None = None, **conf: str) ->
 
 
 @contextmanager
-def small_tasks(spark: SparkSession, size: int = 16 << 20) -> Iterator[None]:
+def small_tasks(spark: SparkSession, rows: int = 0, size: int = 16 << 20) -> Iterator[None]:
     """Let tasks of the jobs run inside read about ``size`` bytes each, of files and of shuffled rows.
 
     Sums per rule and day take many times the memory of the compressed rows
     they are made from, so tasks of the usual 128 MB would need gigabytes.
+    ``rows`` tells how many results there are: shuffles then have a partition
+    for every ``TASK_ROWS`` of them, as a fixed number of partitions would grow
+    with the history.
     """
-    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    before = {name: spark.conf.get(name, None) for name in names}
-    for name in names:
+    partitions = "spark.sql.shuffle.partitions"
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {name: spark.conf.get(name, None) for name in (*sizes, partitions)}
+    for name in sizes:
         spark.conf.set(name, str(size))
+    spark.conf.set(partitions, str(max(int(before[partitions]), -(-rows // TASK_ROWS))))
     try:
         yield
     finally:
