@@ -176,7 +176,7 @@ def rate_spike_rules(t: Tables, first, last=None, threshold: float = 50) -> Data
 
 
 def rate_spikes(t: Tables, first, last=None, threshold: float = 50) -> DataFrame:
-    return rt.rate_rollup(rate_comparison(t, first, last, threshold).where("spiking"))
+    return _range_at_once(t, first, last, lambda: rt.rate_rollup(rate_comparison(t, first, last, threshold).where("spiking")))
 
 
 def rate_messages(t: Tables, first, last=None, env: str = "DEV", links: Links = Links(), threshold: float = 50) -> DataFrame:
