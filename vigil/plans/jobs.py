@@ -307,7 +307,7 @@ def rate_threshold_trial(
     spark: SparkSession, source: str, first=dt.date(2025, 7, 1), last=DEFAULT_AS_OF, thresholds=(1, 10, 25, 50, 75)
 ) -> DataFrame:
     """How many rate alerts each domain would have had under other thresholds."""
-    return rt.threshold_trial(monitor.rate_comparison(Tables(spark, source), first, last), list(thresholds))
+    return monitor.rate_threshold_trial(Tables(spark, source), first, last, list(thresholds))
 
 
 def baseline_coverage(spark: SparkSession, source: str, first=dt.date(2025, 1, 2), last=DEFAULT_AS_OF) -> DataFrame:

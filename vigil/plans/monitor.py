@@ -179,6 +179,10 @@ def rate_spikes(t: Tables, first, last=None, threshold: float = 50) -> DataFrame
     return _range_at_once(t, first, last, lambda: rt.rate_rollup(rate_comparison(t, first, last, threshold).where("spiking")))
 
 
+def rate_threshold_trial(t: Tables, first, last, thresholds: list[float]) -> DataFrame:
+    return _range_at_once(t, first, last, lambda: rt.threshold_trial(rate_comparison(t, first, last), thresholds))
+
+
 def rate_messages(t: Tables, first, last=None, env: str = "DEV", links: Links = Links(), threshold: float = 50) -> DataFrame:
     return msg.rate_messages(rate_spikes(t, first, last, threshold), t.owners, env, links, threshold)
 
