@@ -202,9 +202,7 @@ def unrouted_rate_spikes(t: Tables, first, last=None, threshold: float = 50) ->
 
 def volume_baselines(t: Tables, first, last=None) -> DataFrame:
     r = _reports(t, first, last)
-    baselines = r.baselines
-    with small_tasks(t.spark):
-        return vol.volume_baselines(r.current, baselines, t.metadata).checkpoint()
+    return at_once(t, first, last, lambda: vol.volume_baselines(r.current, r.baselines, t.metadata))
 
 
 def volume_report(t: Tables, first, last=None) -> DataFrame:
