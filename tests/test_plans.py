@@ -106,7 +106,7 @@ def test_longer_histories_are_summed_up_in_more_tasks(spark, sf001, monkeypatch)
     assert seen == [-(-days // 1000)] and seen[0] > usual == partitions()
 
 
-@pytest.mark.parametrize("name", ["rate_report_history", "rate_spike_history", "rate_threshold_trial", "volume_report_history"])
+@pytest.mark.parametrize("name", ["rate_report_history", "rate_spike_history", "rate_threshold_trial", "volume_report_history", "spike_streaks"])
 def test_reports_of_a_range_are_made_at_once(spark, sf001, name):
     """Whoever uses them must not go through all runs of the range again in tasks of any size."""
     report = getattr(jobs, name)(spark, sf001, first="2026-06-01", last="2026-06-12")

@@ -356,9 +356,7 @@ def reports_as_sent(
 def spike_streaks(
     spark: SparkSession, source: str, first=dt.date(2026, 1, 1), last=DEFAULT_AS_OF, threshold: float = 50
 ) -> DataFrame:
-    comparison = monitor.rate_comparison(Tables(spark, source), first, last, threshold, with_details=False)
-    days = comparison.where("spiking").where(F.col("rule_id").isNotNull()).select("rule_id", "as_of").distinct()
-    return series.spike_streaks(days)
+    return series.spike_streaks(monitor.spike_days(Tables(spark, source), first, last, threshold))
 
 
 # Runner feed

@@ -183,6 +183,12 @@ def rate_threshold_trial(t: Tables, first, last, thresholds: list[float]) -> Dat
     return _range_at_once(t, first, last, lambda: rt.threshold_trial(rate_comparison(t, first, last), thresholds))
 
 
+def spike_days(t: Tables, first, last=None, threshold: float = 50) -> DataFrame:
+    """Distinct (rule_id, as_of) of the runs that moved more than the threshold from some baseline."""
+    spikes = lambda: rate_comparison(t, first, last, threshold, with_details=False).where("spiking and rule_id is not null")
+    return _range_at_once(t, first, last, lambda: spikes().select("rule_id", "as_of").distinct())
+
+
 def rate_messages(t: Tables, first, last=None, env: str = "DEV", links: Links = Links(), threshold: float = 50) -> DataFrame:
     return msg.rate_messages(rate_spikes(t, first, last, threshold), t.owners, env, links, threshold)
 
