@@ -69,7 +69,7 @@ def small_tasks(spark: SparkSession, rows: int = 0, size: int = 16 << 20) -> Ite
     before = {name: spark.conf.get(name, None) for name in (*sizes, partitions)}
     for name in sizes:
         spark.conf.set(name, str(size))
-    spark.conf.set(partitions, str(max(int(before[partitions]), -(-rows // TASK_ROWS))))
+    spark.conf.set(partitions, str(max(int(spark.conf.get(partitions)), -(-rows // TASK_ROWS))))
     try:
         yield
     finally:
