@@ -114,8 +114,11 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts take about ``size`` bytes; one long text stays whole."""
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts take about ``size`` bytes; one long text stays whole.
+
+    Working on a text with numpy takes some twenty times its bytes.
+    """
     for batch in batches:
         if not batch.num_rows:
             yield batch
